@@ -1,0 +1,62 @@
+"""Run a DuckDB statement over the raw tables and compare it with a Spark result."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+from decimal import Decimal
+
+import duckdb
+
+RAW = ["dim_customers", "dim_products", "fact_sales", "titles", "layoffs", "inventory",
+       "job_postings", "pos_sales", "retail_orders"]
+
+
+def duck(root: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in RAW:
+        path = os.path.join(root, f"{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 9)
+    if isinstance(v, Decimal):
+        return v.normalize() if v == v.to_integral_value() else v
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
+
+
+def rows_of_spark(df):
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+
+
+def rows_of_duck(con, sql):
+    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
+
+
+def assert_same(df, con, sql, columns=None):
+    """Spark ``df`` and DuckDB ``sql`` give the same multiset of rows and column names."""
+    rel = con.execute(sql)
+    names = [d[0] for d in rel.description]
+    assert df.columns == names, (df.columns, names)
+    if columns:
+        assert df.columns == columns
+    got = rows_of_spark(df)
+    want = rows_of_duck(con, sql)
+    assert len(got) == len(want), (len(got), len(want))
+    for a, b in zip(got, want):
+        assert a == b, (a, b)
