@@ -110,5 +110,5 @@ def repeat_rows(df: DataFrame, count: str, index: str, start: int = 1,
               .repartition(F.col("_chunk"), *[F.col(c) for c in keep]))
     lo = F.col("_chunk") * chunk
     hi = F.least(lo + chunk, n) - 1
-    return (chunks.withColumn(index, F.explode(F.sequence(lo, hi)) + F.lit(start))
+    return (chunks.withColumn(index, F.explode(F.sequence(lo + start, hi + start)))
             .select(*keep, F.col(index).cast("int").alias(index)))

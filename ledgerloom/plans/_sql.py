@@ -39,7 +39,7 @@ def floor_div(n: str, d: str) -> str:
 
 def items(col: str) -> str:
     """Trimmed pieces of a comma list; NULL and '' give none (use with unnest)."""
-    return f"list_transform(string_split(nullif({col}, ''), ','), x -> trim(x, ' '))"
+    return f"list_transform(string_split(nullif({col}, ''), ','), lambda x: trim(x, ' '))"
 
 
 def long_date(col: str) -> str:
