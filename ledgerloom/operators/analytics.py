@@ -43,8 +43,10 @@ def share_of_total(value: "str | Column") -> Column:
     Use on aggregated rows (one per category, state, ...): the total is a
     window over the whole frame.
     """
-    v = col(value).cast("double")
-    return v / F.sum(v).over(Window.partitionBy())
+    # The total is summed in the value's own (exact) type and only then
+    # converted, so the fraction does not depend on summation order.
+    v = col(value)
+    return v.cast("double") / F.sum(v).over(Window.partitionBy()).cast("double")
 
 
 def running_total(value: "str | Column", order: Sequence[Column]) -> Column:
