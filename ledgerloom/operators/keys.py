@@ -39,3 +39,33 @@ def add_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str],
     # offsets has one row per range partition: a size fixed by ``buckets``.
     keyed = ranged.join(F.broadcast(offsets), "_bucket")
     return keyed.select((F.col("_offset") + F.col("_pos") + 1).alias(name), *df.columns)
+
+
+def number_within_groups(df: DataFrame, name: str, group: Sequence[str], order: Sequence[str],
+                         buckets: int | None = None) -> DataFrame:
+    """Add ``name`` numbering rows 1..n within each group in ``order`` order.
+
+    ``group + order`` must identify rows uniquely. Unlike a window
+    ``row_number`` this never gathers a group into one task: rows are
+    range-partitioned on ``group + order`` (a group holding a third of the
+    table spans many ranges), each range numbers its rows locally, and a
+    prefix sum over the small (group, range) count table gives each range
+    its offset within the group.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in [*group, *order]]
+    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = ranged.select(
+        *df.columns, F.shiftright(F.col("_mid"), _LOCAL_BITS).alias("_bucket"),
+        F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_pos"))
+    stats = ranged.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"),
+                                                   F.min("_pos").alias("_first"))
+    before = (Window.partitionBy(*group).orderBy("_bucket")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = stats.select(*group, "_bucket", "_first",
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    keyed = ranged.join(offsets, [*group, "_bucket"])
+    return keyed.select(*df.columns,
+                        (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias(name))
