@@ -337,10 +337,13 @@ def customer_report(sales: DataFrame, customers: DataFrame, as_of: "dt.date | st
                  F.count_distinct("product_key").alias("_dproducts")]
     per_cust = _dated(sales).groupBy("customer_key").agg(*aggs)
     age = F.floor(completed_months("birthdate", day) / 12).cast("int")
+    # Hash-partitioning on the key alone lets this aggregate and a sort-merge
+    # join with the fact aggregate share one shuffle of the dimension.
     dim = (customers.select(
         "customer_key", "customer_number",
         concat_skip_null("first_name", F.lit(" "), "last_name").alias("customer_name"),
         age.alias("age"))
+        .repartition("customer_key")
         .groupBy("customer_key", "customer_number", "customer_name", "age")
         .agg(F.count(F.lit(1)).alias("_mult")))
     j = per_cust.join(dim, "customer_key")
@@ -436,7 +439,8 @@ def product_report(sales: DataFrame, products: DataFrame,
         F.count("order_number").alias("_orders"), F.sum("sales_amount").alias("_sales"),
         F.sum("quantity").alias("_qty"), F.count_distinct("customer_key").alias("_customers"),
         F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
-    dim = (products.groupBy("product_key", "product_name", "category", "subcategory", "cost")
+    dim = (products.repartition("product_key")
+           .groupBy("product_key", "product_name", "category", "subcategory", "cost")
            .agg(F.count(F.lit(1)).alias("_mult")))
     j = per_prod.join(dim, "product_key")
     m = F.col("_mult")
