@@ -13,16 +13,21 @@ LONG_DATE_FORMAT = "MMMM d, yyyy"
 MONTH_DAY_YEAR_FORMAT = "M/d/yyyy"
 
 
+def _forward_months(s: Column, e: Column) -> Column:
+    months = (F.year(e) - F.year(s)) * 12 + (F.month(e) - F.month(s))
+    return months - F.when(F.dayofmonth(e) < F.dayofmonth(s), 1).otherwise(0)
+
+
 def completed_months(start: "str | Column", end: "str | Column") -> Column:
     """Whole calendar months elapsed from ``start`` to ``end``.
 
     This is the month difference, less one when the later day-of-month is
     smaller: 2021-01-31 to 2021-02-28 is 0 months, to 2021-03-01 is 1 month.
-    Ages in completed years are ``completed_months(birth, day) div 12``.
+    A backwards span is the negative of the forward one. Ages in completed
+    years are ``completed_months(birth, day) div 12``.
     """
     s, e = col(start), col(end)
-    months = (F.year(e) - F.year(s)) * 12 + (F.month(e) - F.month(s))
-    return months - F.when(F.dayofmonth(e) < F.dayofmonth(s), 1).otherwise(0)
+    return F.when(e < s, -_forward_months(e, s)).otherwise(_forward_months(s, e))
 
 
 def _strict(parsed: Column, raw: Column, what: str) -> Column:

@@ -1,4 +1,15 @@
-"""Consecutive surrogate keys without a single-partition sort."""
+"""Consecutive numbering without a single-partition sort.
+
+Rows are range-partitioned on the numbering order and sorted within each
+range; a row's position inside its range comes from
+``monotonically_increasing_id``, and a prefix sum over per-range counts
+turns positions into numbers. The positioned rows are written once with a
+reliable ``checkpoint()`` (to the folder named by ``spark.checkpoint.dir``)
+before they are used twice: Spark samples range bounds with a seed tied to
+the plan, so two separately planned range shuffles of the same rows may cut
+them differently, while a checkpointed table is the same for every reader and
+survives the loss of an executor.
+"""
 
 from __future__ import annotations
 
@@ -10,33 +21,29 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
+def _positioned(df: DataFrame, keys: Sequence[str], buckets: int | None) -> DataFrame:
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = [F.col(c) for c in keys]
+    ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = ranged.select(
+        *df.columns, F.shiftright(F.col("_mid"), _LOCAL_BITS).alias("_bucket"),
+        F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_pos"))
+    return ranged.checkpoint()
+
+
 def add_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str],
                       buckets: int | None = None) -> DataFrame:
     """Prepend a key numbering the rows 1, 2, ... n in ``order_by`` order, without gaps.
 
-    ``order_by`` must identify rows uniquely, which also makes the numbering
-    repeatable when a lost partition is recomputed. The rows are
-    range-partitioned into ``buckets`` sorted ranges; each row's position in
-    its range comes from ``monotonically_increasing_id`` after a local sort,
-    and a prefix sum over the per-range counts (one small row per range,
-    broadcast) turns positions into global numbers. Only one shuffle moves
-    the data; no task ever holds more than its range.
+    ``order_by`` must identify rows uniquely, which makes the numbering
+    repeatable. One shuffle moves the data; the per-range offsets are one row
+    per range partition (a size fixed by ``buckets``) and are broadcast.
     """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c) for c in order_by]
-    mid = F.monotonically_increasing_id()
-    ranged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_mid", mid))
-    ranged = ranged.select(
-        *df.columns,
-        F.shiftright(F.col("_mid"), _LOCAL_BITS).alias("_bucket"),
-        F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_pos"))
+    ranged = _positioned(df, order_by, buckets)
     counts = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    # offsets has one row per range partition: a size fixed by ``buckets``.
     keyed = ranged.join(F.broadcast(offsets), "_bucket")
     return keyed.select((F.col("_offset") + F.col("_pos") + 1).alias(name), *df.columns)
 
@@ -46,20 +53,12 @@ def number_within_groups(df: DataFrame, name: str, group: Sequence[str], order:
     """Add ``name`` numbering rows 1..n within each group in ``order`` order.
 
     ``group + order`` must identify rows uniquely. Unlike a window
-    ``row_number`` this never gathers a group into one task: rows are
-    range-partitioned on ``group + order`` (a group holding a third of the
-    table spans many ranges), each range numbers its rows locally, and a
-    prefix sum over the small (group, range) count table gives each range
-    its offset within the group.
+    ``row_number`` this never gathers a group into one task: a group holding
+    a third of the table spans many ranges, each range numbers its rows
+    locally, and a prefix sum over the small (group, range) count table gives
+    each range its offset within the group.
     """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c) for c in [*group, *order]]
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.select(
-        *df.columns, F.shiftright(F.col("_mid"), _LOCAL_BITS).alias("_bucket"),
-        F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_pos"))
+    ranged = _positioned(df, [*group, *order], buckets)
     stats = ranged.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"),
                                                    F.min("_pos").alias("_first"))
     before = (Window.partitionBy(*group).orderBy("_bucket")

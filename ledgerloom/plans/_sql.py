@@ -9,12 +9,17 @@ exact integer arithmetic those statements share.
 from __future__ import annotations
 
 
-def months(a: str, b: str) -> str:
-    """Completed calendar months from date ``a`` to date ``b``."""
+def _forward_months(a: str, b: str) -> str:
     return (f"((year({b}) - year({a})) * 12 + month({b}) - month({a})"
             f" - CASE WHEN day({b}) < day({a}) THEN 1 ELSE 0 END)")
 
 
+def months(a: str, b: str) -> str:
+    """Completed calendar months from date ``a`` to date ``b`` (negative when ``b < a``)."""
+    return (f"(CASE WHEN ({b}) < ({a}) THEN -{_forward_months(b, a)} "
+            f"ELSE {_forward_months(a, b)} END)")
+
+
 def half_up_units(n: str, d: str, places: int = 2) -> str:
     """``n / d`` rounded half away from zero, in whole ``10**-places`` units (HUGEINT)."""
     n_, d_ = f"CAST(({n}) AS HUGEINT)", f"CAST(({d}) AS HUGEINT)"

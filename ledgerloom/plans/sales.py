@@ -309,9 +309,9 @@ CUSTOMER_SEGMENTS_INCLUSIVE_SQL = _segments_sql(True)
 
 #: Age bands of the customer report, as written in the original report: its
 #: 30-39 band tests ``BETWEEN 30 AND 29`` and so never matches.
-REPORT_AGE_BANDS = ((0, 19, "Below 20"), (20, 29, "20-29"), (40, 49, "40-49"))
+REPORT_AGE_BANDS = ((None, 19, "Below 20"), (20, 29, "20-29"), (40, 49, "40-49"))
 #: Age bands with the 30-39 band that the report intends.
-INTENDED_AGE_BANDS = ((0, 19, "Below 20"), (20, 29, "20-29"), (30, 39, "30-39"),
+INTENDED_AGE_BANDS = ((None, 19, "Below 20"), (20, 29, "20-29"), (30, 39, "30-39"),
                       (40, 49, "40-49"))
 
 
@@ -360,7 +360,8 @@ def customer_report(sales: DataFrame, customers: DataFrame, as_of: "dt.date | st
                  completed_months("_last", day).cast("int").alias("recency"))
     band = F.lit("50 and Above")
     for lo, hi, label in reversed(age_bands):
-        band = F.when(F.col("age").between(lo, hi), label).otherwise(band)
+        test = F.col("age") <= hi if lo is None else F.col("age").between(lo, hi)
+        band = F.when(test, label).otherwise(band)
     ts, to, life = F.col("total_sales"), F.col("total_orders"), F.col("lifespan")
     aov = half_up_ratio(ts, to, 2) if exact_average else floor_div(ts, to)
     ams = half_up_ratio(ts, life, 2)

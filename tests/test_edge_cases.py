@@ -22,9 +22,10 @@ def one(df, col):
 
 def test_completed_months(spark):
     df = spark.createDataFrame([(d("2021-01-31"), d("2021-02-28")), (d("2021-01-31"), d("2021-03-01")),
-                                (d("2020-02-29"), d("2021-02-28")), (d("2020-05-10"), d("2020-05-10"))],
+                                (d("2020-02-29"), d("2021-02-28")), (d("2020-05-10"), d("2020-05-10")),
+                                (d("2010-06-15"), d("2000-01-01"))],
                                "a date, b date")
-    assert one(df.select(completed_months("a", "b").alias("m")), "m") == [0, 1, 11, 0]
+    assert one(df.select(completed_months("a", "b").alias("m")), "m") == [0, 1, 11, 0, -125]
 
 
 def test_half_up_ratio_is_exact(spark):
@@ -111,12 +112,17 @@ def test_report_averages_counts_and_zero_divisors(spark):
         {"order_number": "B", "product_key": 1, "customer_key": 2, "order_date": d("2020-01-01"),
          "sales_amount": 90}])
     c = frame(spark, "dim_customers", [_customer(1, birthdate=d("1990-07-02")),
-                                       _customer(2, last_name="Lee", birthdate=d("2005-07-01"))])
+                                       _customer(2, last_name="Lee", birthdate=d("2005-07-01")),
+                                       _customer(3, birthdate=d("2030-01-01"))])
     rep = {r.customer_key: r for r in sales.customer_report(s, c, as_of="2025-07-01").collect()}
     assert rep[1].total_orders == 2 and rep[1].avg_order_value == 3       # 7 over 2, truncated
     assert rep[1].age == 34 and rep[1].age_group == "50 and Above"     # 30-39 never matches
     assert rep[1].customer_name == "Ana " and rep[2].customer_name == "Ana Lee"
     assert rep[2].avg_monthly_spend == Decimal("90.00") and rep[2].age_group == "20-29"
+    assert 3 not in rep  # no orders
+    future = frame(spark, "fact_sales", _sales_lines([
+        {"customer_key": 3, "order_date": d("2020-01-01"), "sales_amount": 1}]))
+    assert sales.customer_report(future, c, as_of="2025-07-01").first().age_group == "Below 20"
     intended = {r.customer_key: r for r in sales.customer_report(
         s, c, as_of="2025-07-01", distinct_counts=True, exact_average=True,
         age_bands=sales.INTENDED_AGE_BANDS, inclusive=True, on_zero="null").collect()}
