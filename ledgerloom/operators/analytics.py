@@ -84,18 +84,29 @@ def apply_slicers(df: DataFrame, selections: Mapping[str | Column, Iterable[obje
     return df if cond is None else df.where(cond)
 
 
-def pivot_sum(df: DataFrame, rows: Sequence[str], pivot: Column, values: Sequence[object],
-              measure: Column, name: str = "{}") -> DataFrame:
-    """Cross-tabulate ``sum(measure)`` with one output column per pivot value.
+_PIVOT_AGGS = {"sum": F.sum, "count": F.count, "avg": F.avg, "min": F.min, "max": F.max}
+
+
+def pivot_table(df: DataFrame, rows: Sequence[str], pivot: Column, values: Sequence[object],
+                measure: Column, agg: str = "sum", name: str = "{}") -> DataFrame:
+    """Cross-tabulate ``agg(measure)`` with one output column per pivot value.
 
     Written as conditional aggregation over the listed ``values``: one pass, no
     extra job to discover the values, and every group gets a row even when
-    none of its rows falls in a listed value (those cells are NULL).
+    none of its rows falls in a listed value (those cells are NULL, or 0 for
+    ``count``). ``agg`` is one of sum, count, avg, min, max.
     """
-    aggs = [F.sum(F.when(pivot == F.lit(v), measure)).alias(name.format(v)) for v in values]
+    fn = _PIVOT_AGGS[agg]
+    aggs = [fn(F.when(pivot == F.lit(v), measure)).alias(name.format(v)) for v in values]
     return df.groupBy(*rows).agg(*aggs)
 
 
+def pivot_sum(df: DataFrame, rows: Sequence[str], pivot: Column, values: Sequence[object],
+              measure: Column, name: str = "{}") -> DataFrame:
+    """:func:`pivot_table` with ``sum``."""
+    return pivot_table(df, rows, pivot, values, measure, "sum", name)
+
+
 def repeat_rows(df: DataFrame, count: str, index: str, start: int = 1,
                 chunk: int = 1 << 20) -> DataFrame:
     """Emit each row ``count`` times, numbering the copies ``start ..`` in ``index``.

@@ -18,19 +18,35 @@ from ledgerloom.functions.dates import parse_month_day_year
 from ledgerloom.operators.analytics import repeat_rows
 
 
-def find_duplicates(df: DataFrame, row_num: str = "row_num") -> DataFrame:
-    """Surplus copies of rows that are equal in every column (NULLs equal).
-
-    Rows are numbered 1..n within each group of equal rows and the rows
-    numbered 2..n are returned with ``row_num``, so a group of n equal rows
-    gives n - 1 rows. Equal rows are counted with a partial (map-side)
-    aggregation and then re-expanded, so a group holding a large share of
-    the table is never gathered into one task.
+def find_duplicates(df: DataFrame, keys: Sequence[str] | None = None,
+                    row_num: str = "row_num") -> DataFrame:
+    """Rows beyond the first of each group of rows equal on ``keys`` (default: all columns).
+
+    Rows are numbered 1..n within each group (NULLs compare equal) and the
+    rows numbered 2..n are returned with ``row_num``, so a group of n rows
+    gives n - 1 rows. Within a group rows are numbered in the order of the
+    remaining columns. Equal rows are first counted with a partial (map-side)
+    aggregation, so a group holding a large share of the table is never
+    gathered into one task: with all columns as keys the counts are simply
+    re-expanded; with a key subset the copies are expanded and numbered with
+    :func:`ledgerloom.operators.keys.number_within_groups`.
     """
     cols = df.columns
-    groups = df.groupBy(*cols).agg((F.count(F.lit(1)) - 1).alias("_extra"))
-    return repeat_rows(groups.where(F.col("_extra") > 0), "_extra", row_num, start=2) \
-        .select(*cols, row_num)
+    keys = list(keys) if keys else cols
+    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    if set(keys) == set(cols):
+        extra = groups.withColumn("_copies", F.col("_copies") - 1)
+        return repeat_rows(extra, "_copies", row_num, start=2).select(*cols, row_num)
+    from ledgerloom.operators.keys import number_within_groups
+    copies = repeat_rows(groups, "_copies", "_copy")
+    others = [c for c in cols if c not in keys]
+    # NULL keys must group together, which a plain equality join would not do.
+    safe = copies.select(*cols, "_copy", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000"))
+                                            .alias(f"_k{i}") for i, k in enumerate(keys)],
+                         *[F.col(k).isNull().alias(f"_n{i}") for i, k in enumerate(keys)])
+    group_cols = [f"_k{i}" for i in range(len(keys))] + [f"_n{i}" for i in range(len(keys))]
+    numbered = number_within_groups(safe, row_num, group_cols, [*others, "_copy"])
+    return numbered.where(F.col(row_num) > 1).select(*cols, F.col(row_num).cast("int").alias(row_num))
 
 
 def drop_duplicates(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:

@@ -227,10 +227,19 @@ MISSING_DIRECTOR_SQL = "SELECT * FROM titles WHERE director IS NULL"
 
 
 def actor_titles(t: DataFrame, name: str = "Mira", as_of: "dt.date | str" = AS_OF,
-                 years: int = 10) -> DataFrame:
-    """Titles, movies and shows, featuring ``name`` and released in the last ``years`` years."""
+                 years: int = 10, type_: str | None = None, count: bool = False) -> DataFrame:
+    """Titles featuring ``name`` (a substring of the cast, ignoring case) released in the
+    last ``years`` years.
+
+    By default movies and shows are listed, as the original question does;
+    ``type_='Movie'`` keeps one type and ``count=True`` returns the number of
+    such titles (one row, ``titles``) instead of the rows.
+    """
     since = F.year(F.lit(str(as_of)).cast("date")) - years
-    return t.where(contains_ci("casts", name) & (F.col("release_year") > since))
+    rows = t.where(contains_ci("casts", name) & (F.col("release_year") > since))
+    if type_ is not None:
+        rows = rows.where(F.col("type") == type_)
+    return rows.agg(F.count(F.lit(1)).alias("titles")) if count else rows
 
 
 ACTOR_RECENT_TITLES_SQL = """
@@ -238,9 +247,15 @@ SELECT * FROM titles WHERE contains(lower(casts), lower('Mira')) AND release_yea
 """
 
 
-def top_actors(t: DataFrame, country: str = "India", k: int = 10) -> DataFrame:
-    """The ``k`` cast members appearing most often in titles whose country mentions ``country``."""
+def top_actors(t: DataFrame, country: str = "India", k: int = 10,
+               type_: str | None = None) -> DataFrame:
+    """The ``k`` cast members appearing most often in titles whose country mentions ``country``.
+
+    Movies and shows both count unless ``type_`` keeps one type.
+    """
     mine = t.where(contains_ci("country", country))
+    if type_ is not None:
+        mine = mine.where(F.col("type") == type_)
     counts = explode_count(mine, list_items("casts"), "actors", "appearances")
     return top_k(counts, [F.col("appearances").desc(), F.col("actors").asc()], k)
 

@@ -25,7 +25,7 @@ from ledgerloom.functions import (completed_months, concat_skip_null, floor_div,
                                   half_up_units, scaled_decimal)
 from ledgerloom.operators.analytics import running_total
 from ledgerloom.plans import _sql
-from ledgerloom.sources import publish_view, read_table, replace_tables
+from ledgerloom.sources import create_tables, publish_view, read_table, replace_tables
 from ledgerloom.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
 from ledgerloom.operators.cleaning import conform_schema
 
@@ -427,29 +427,41 @@ CUSTOMER_REPORT_INTENDED_SQL = _report_sql(True)
 
 
 def product_report(sales: DataFrame, products: DataFrame,
-                   as_of: "dt.date | str | None" = AS_OF) -> DataFrame:
+                   as_of: "dt.date | str | None" = AS_OF, distinct_counts: bool = False,
+                   exact_average: bool = False, on_zero: str = "total") -> DataFrame:
     """One row per sold product: attributes, performance segment, totals, recency, averages.
 
-    Undated lines are dropped. ``total_orders`` counts lines (not distinct
-    orders) and ``total_customers`` distinct customers; averages follow the
-    original report (a truncated average order revenue, and the total itself
-    when the divisor is zero).
+    Undated lines are dropped. By default ``total_orders`` counts lines (not
+    distinct orders), the average order revenue is truncated to a whole
+    amount and a zero divisor gives the total itself, as the original report
+    computes them; ``distinct_counts``, ``exact_average`` and
+    ``on_zero='null'`` apply its stated intent. ``total_customers`` always
+    counts distinct customers.
     """
     day = _as_of(as_of)
-    per_prod = _dated(sales).groupBy("product_key").agg(
-        F.count("order_number").alias("_orders"), F.sum("sales_amount").alias("_sales"),
-        F.sum("quantity").alias("_qty"), F.count_distinct("customer_key").alias("_customers"),
-        F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
+    aggs = [F.count("order_number").alias("_orders"), F.sum("sales_amount").alias("_sales"),
+            F.sum("quantity").alias("_qty"), F.count_distinct("customer_key").alias("_customers"),
+            F.min("order_date").alias("_first"), F.max("order_date").alias("_last")]
+    if distinct_counts:
+        aggs.append(F.count_distinct("order_number").alias("_dorders"))
+    per_prod = _dated(sales).groupBy("product_key").agg(*aggs)
     dim = (products.repartition("product_key")
            .groupBy("product_key", "product_name", "category", "subcategory", "cost")
            .agg(F.count(F.lit(1)).alias("_mult")))
     j = per_prod.join(dim, "product_key")
     m = F.col("_mult")
     ts = (F.col("_sales") * m).cast("bigint")
-    to = (F.col("_orders") * m).cast("bigint")
+    to = (F.col("_dorders") if distinct_counts else F.col("_orders") * m).cast("bigint")
     life = completed_months("_first", "_last").cast("int")
     segment = (F.when(ts > 50000, "High Performer").when(ts >= 10000, "Mid Range")
                .otherwise("Low Performer"))
+    aor = half_up_ratio(ts, to, 2) if exact_average else floor_div(ts, to)
+    amr = half_up_ratio(ts, life, 2)
+    if on_zero == "total":
+        aor = F.when(to == 0, ts).otherwise(aor)
+        amr = F.when(life == 0, ts).otherwise(amr)
+    elif on_zero != "null":
+        raise ValueError("on_zero must be 'total' or 'null'")
     return j.select(
         "product_key", "product_name", "category", "subcategory", "cost",
         to.alias("total_orders"), ts.alias("total_sales"), segment.alias("product_segment"),
@@ -457,9 +469,8 @@ def product_report(sales: DataFrame, products: DataFrame,
         F.col("_customers").cast("bigint").alias("total_customers"),
         life.alias("lifespan"), F.col("_last").alias("last_order_date"),
         completed_months("_last", day).cast("int").alias("recency"),
-        F.when(to == 0, ts).otherwise(floor_div(ts, to)).cast("bigint").alias("avg_order_revenue"),
-        F.when(life == 0, ts.cast("decimal(38,2)")).otherwise(half_up_ratio(ts, life, 2))
-        .cast("decimal(38,2)").alias("avg_monthly_revenue"))
+        aor.cast("decimal(38,2)" if exact_average else "bigint").alias("avg_order_revenue"),
+        amr.cast("decimal(38,2)").alias("avg_monthly_revenue"))
 
 
 PRODUCT_REPORT_SQL = f"""
@@ -501,6 +512,7 @@ def load_star_schema(spark: SparkSession, sources: dict[str, str], namespace: st
     fails the whole load and leaves the earlier tables in place. Rows are
     never dropped or merged. Returns the row count of each table now loaded.
     """
+    create_tables(spark, namespace, STAR_SCHEMA, root)
     frames = {}
     for table, schema in STAR_SCHEMA.items():
         raw = spark.read.parquet(sources[table])

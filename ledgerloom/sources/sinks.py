@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerloom.session import shared_dir
 
@@ -54,6 +55,25 @@ def create_namespace(spark: SparkSession, namespace: str, root: str | None = Non
     return location
 
 
+def create_tables(spark: SparkSession, namespace: str, schemas: Mapping[str, "StructType"],
+                  root: str | None = None) -> dict[str, str]:
+    """Declare a namespace and empty typed tables (existing tables are left alone).
+
+    Each table gets its own folder under the shared folder; loads later
+    replace it with :func:`replace_tables`. Returns each table's location.
+    """
+    base = _root(spark, root)
+    create_namespace(spark, namespace, base)
+    paths = {}
+    for table, schema in schemas.items():
+        if spark.catalog.tableExists(f"{namespace}.{_check_name(table)}"):
+            paths[table] = ""
+            continue
+        paths[table] = _write_version(spark.createDataFrame([], schema), namespace, table, base)
+        _point(spark, namespace, table, paths[table])
+    return paths
+
+
 def _write_version(df: DataFrame, namespace: str, table: str, root: str) -> str:
     path = f"{root}/warehouse/{namespace}.db/{_check_name(table)}/v-{_version()}"
     df.write.parquet(path)

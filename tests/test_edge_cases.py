@@ -293,3 +293,44 @@ def test_surrogate_keys_do_not_depend_on_partitioning(spark):
         got = add_surrogate_key(df.repartition(5), "sku", ["k"], buckets=buckets)
         rows = sorted((r.k, r.sku) for r in got.collect())
         assert [s for _, s in rows] == list(range(1, 3001))
+
+
+# --------------------------------------------------------------------------- options
+
+def test_duplicates_on_a_key_subset(spark):
+    from ledgerloom.operators.cleaning import find_duplicates
+    rows = [("a", 1), ("a", 1), ("a", 2), (None, 5), (None, 6), ("b", 1)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    got = sorted((r.k or "-", r.v, r.row_num) for r in find_duplicates(df, ["k"]).collect())
+    assert got == [("-", 6, 2), ("a", 1, 2), ("a", 2, 3)]
+
+
+def test_actor_questions_for_movies_only(spark):
+    t = frame(spark, "titles", [_title(1, casts="Mira Sol", release_year=2020),
+                                _title(2, type="TV Show", casts="mira sol", release_year=2021),
+                                _title(3, casts="Mira Sol", release_year=2010)])
+    assert catalog.actor_titles(t, "Mira", "2025-07-01").count() == 2
+    assert catalog.actor_titles(t, "Mira", "2025-07-01", type_="Movie", count=True).first().titles == 1
+
+
+def test_product_report_intended_options(spark):
+    s = frame(spark, "fact_sales", [
+        {"order_number": "A", "product_key": 1, "customer_key": 1, "order_date": d("2020-01-01"),
+         "sales_amount": 4},
+        {"order_number": "A", "product_key": 1, "customer_key": 2, "order_date": d("2020-01-01"),
+         "sales_amount": 3}])
+    p = frame(spark, "dim_products", [{"product_key": 1, "product_name": "Bike"}])
+    plain = sales.product_report(s, p).first()
+    assert plain.total_orders == 2 and plain.avg_order_revenue == 3
+    assert plain.avg_monthly_revenue == Decimal("7.00") and plain.total_customers == 2
+    fixed = sales.product_report(s, p, distinct_counts=True, exact_average=True, on_zero="null").first()
+    assert fixed.total_orders == 1 and fixed.avg_order_revenue == Decimal("7.00")
+    assert fixed.avg_monthly_revenue is None
+
+
+def test_pivot_table_counts(spark):
+    from ledgerloom.operators.analytics import pivot_table
+    df = spark.createDataFrame([("x", 1, 5), ("x", 2, 6), ("y", 3, 7)], "c string, y int, v int")
+    out = {r.c: r for r in pivot_table(df, ["c"], F.col("y"), [1, 2], F.col("v"), "count",
+                                       "n_{}").collect()}
+    assert (out["x"].n_1, out["x"].n_2, out["y"].n_1) == (1, 1, 0)

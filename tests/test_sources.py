@@ -77,3 +77,10 @@ def test_repeat_rows_splits_a_hot_row(spark):
     got = {r.k: sorted(x.i for x in out.where(F.col("k") == r.k).collect())
            for r in df.collect()}
     assert got["hot"] == list(range(2, 2502)) and got["cold"] == [2, 3] and got["none"] == []
+
+
+def test_create_tables_declares_empty_typed_tables(spark):
+    from ledgerloom.sources import create_tables
+    create_tables(spark, "declared_ns", {"dim_products": DIM_PRODUCTS})
+    t = spark.table("declared_ns.dim_products")
+    assert t.count() == 0 and t.schema == DIM_PRODUCTS
