@@ -87,8 +87,8 @@ def longest_movie(t: DataFrame) -> DataFrame:
     """Movies whose duration text equals the largest duration text of the whole catalog.
 
     Text comparison makes ``99 min`` beat ``312 min``, and the result is empty
-    when a show holds the largest text; this is how the original question is
-    computed. See :func:`longest_movie_numeric` for the intended answer. The
+    when a show holds the largest text; this is the question's default
+    definition. See :func:`longest_movie_numeric` for the intended answer. The
     maximum is a scalar subquery, computed once by a partial aggregation.
     """
     top = t.agg(F.max("duration")).scalar()
@@ -171,7 +171,7 @@ def country_yearly_share(t: DataFrame, country: str = "India", k: int = 5,
     """Top years by share of one country's titles added that year.
 
     ``match='exact'`` takes titles whose whole country value equals
-    ``country`` (co-productions excluded), as the original question does;
+    ``country`` (co-productions excluded), the default definition;
     ``match='member'`` takes titles listing the country anywhere. Undated
     titles form a NULL year that counts in the total.
     """
@@ -231,7 +231,7 @@ def actor_titles(t: DataFrame, name: str = "Mira", as_of: "dt.date | str" = AS_O
     """Titles featuring ``name`` (a substring of the cast, ignoring case) released in the
     last ``years`` years.
 
-    By default movies and shows are listed, as the original question does;
+    By default movies and shows are listed;
     ``type_='Movie'`` keeps one type and ``count=True`` returns the number of
     such titles (one row, ``titles``) instead of the rows.
     """
@@ -273,7 +273,7 @@ def keyword_labels(t: DataFrame, keywords: Sequence[str] = VIOLENCE_KEYWORDS,
     """Count titles labelled ``Bad_Content`` (a keyword in the description) or ``Good_Content``.
 
     By default a keyword matches as a substring ignoring case, so ``skill``
-    matches ``kill``, as the original question computes it; ``whole_word``
+    matches ``kill`` (the default definition); ``whole_word``
     matches whole words only. A NULL description is Good_Content.
     """
     if whole_word:

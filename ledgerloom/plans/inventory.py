@@ -122,7 +122,7 @@ WHERE upper(outOfStock) = 'TRUE' AND mrp > 500.00
 def category_revenue(i: DataFrame, weight_by: str | None = None) -> DataFrame:
     """Estimated revenue per category: the sum of selling prices.
 
-    By default quantity on hand is ignored, as the original question does;
+    By default quantity on hand is ignored (a listed-price estimate);
     ``weight_by='availableQuantity'`` multiplies each price by the stock.
     """
     price = F.col("discountedSellingPrice")

@@ -84,8 +84,8 @@ def running_sales(sales: DataFrame, order: str = "total") -> DataFrame:
     """Monthly sales, a running total and the cumulative mean of monthly mean prices.
 
     ``order='total'`` accumulates months in order of their own total (months
-    with equal totals share one value; NULL totals last), which is how the
-    original report computes it; ``order='time'`` accumulates in calendar
+    with equal totals share one value; NULL totals last), the report's default
+    definition; ``order='time'`` accumulates in calendar
     order. ``moving_average_price`` is the plain mean of the monthly mean
     prices so far in calendar order, rounded once to 2 places: each monthly
     mean is carried exactly to 18 places as an integer count of units.
@@ -274,8 +274,8 @@ def customer_segments(sales: DataFrame, customers: DataFrame, min_months: int =
     """Count customers per segment: VIP, Regular or New by lifespan and spending.
 
     All lines count, dated or not. Lifespan is completed months from first to
-    last dated order. By default spending of exactly ``spend`` is New, as the
-    original report computes it; ``inclusive`` makes it Regular.
+    last dated order. By default spending of exactly ``spend`` is New (the
+    segments' default definition); ``inclusive`` makes it Regular.
     """
     per_cust = sales.groupBy("customer_key").agg(
         F.sum("sales_amount").alias("_sales"), F.min("order_date").alias("_first"),
@@ -307,8 +307,8 @@ FROM c GROUP BY 1
 CUSTOMER_SEGMENTS_SQL = _segments_sql(False)
 CUSTOMER_SEGMENTS_INCLUSIVE_SQL = _segments_sql(True)
 
-#: Age bands of the customer report, as written in the original report: its
-#: 30-39 band tests ``BETWEEN 30 AND 29`` and so never matches.
+#: Default age bands of the customer report: there is no 30-39 band, so ages
+#: 30 to 39 fall in '50 and Above' together with unknown ages.
 REPORT_AGE_BANDS = ((None, 19, "Below 20"), (20, 29, "20-29"), (40, 49, "40-49"))
 #: Age bands with the 30-39 band that the report intends.
 INTENDED_AGE_BANDS = ((None, 19, "Below 20"), (20, 29, "20-29"), (30, 39, "30-39"),
@@ -321,8 +321,8 @@ def customer_report(sales: DataFrame, customers: DataFrame, as_of: "dt.date | st
                     on_zero: str = "total") -> DataFrame:
     """One row per buying customer: demographics, segment, totals, recency and averages.
 
-    Undated lines are dropped. Defaults reproduce the original report; the
-    options apply its stated intent: ``distinct_counts`` counts distinct
+    Undated lines are dropped. Defaults give the report's standing definitions;
+    the options give the corrected ones: ``distinct_counts`` counts distinct
     orders and products, ``exact_average`` gives a 2-place average order
     value instead of a truncated one, ``age_bands`` sets the bands,
     ``inclusive`` makes spending of exactly 5000 Regular and
@@ -433,9 +433,9 @@ def product_report(sales: DataFrame, products: DataFrame,
 
     Undated lines are dropped. By default ``total_orders`` counts lines (not
     distinct orders), the average order revenue is truncated to a whole
-    amount and a zero divisor gives the total itself, as the original report
-    computes them; ``distinct_counts``, ``exact_average`` and
-    ``on_zero='null'`` apply its stated intent. ``total_customers`` always
+    amount and a zero divisor gives the total itself (the report's standing
+    definitions); ``distinct_counts``, ``exact_average`` and
+    ``on_zero='null'`` give the corrected ones. ``total_customers`` always
     counts distinct customers.
     """
     day = _as_of(as_of)

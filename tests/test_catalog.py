@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerloom.plans import catalog as c
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 CASES = [
     (c.count_by_type_job, c.COUNT_BY_TYPE_SQL),

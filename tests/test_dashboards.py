@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerloom.plans import jobs, pos, retail
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 CASES = [
     (jobs.salary_by_role_job, jobs.SALARY_BY_ROLE_SQL),

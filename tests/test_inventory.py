@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerloom.plans import inventory as v
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 CASES = [
     (v.clean_inventory_job, v.CLEAN_INVENTORY_SQL),

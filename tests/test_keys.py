@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.keys import add_surrogate_key, number_within_groups
 from ledgerloom.plans import inventory
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 
 def _parquet(spark, df):

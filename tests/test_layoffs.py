@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerloom.plans import layoffs as l
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 CASES = [
     (l.clean_layoffs_job, l.CLEAN_LAYOFFS_SQL),

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerloom.operators.keys import number_within_groups
 from ledgerloom.plans import recommend
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
