@@ -247,6 +247,12 @@ SELECT * FROM titles WHERE contains(lower(casts), lower('Mira')) AND release_yea
 """
 
 
+ACTOR_RECENT_MOVIE_COUNT_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS titles FROM titles
+WHERE contains(lower(casts), lower('Mira')) AND release_year > 2025 - 10 AND type = 'Movie'
+"""
+
+
 def top_actors(t: DataFrame, country: str = "India", k: int = 10,
                type_: str | None = None) -> DataFrame:
     """The ``k`` cast members appearing most often in titles whose country mentions ``country``.
@@ -268,6 +274,14 @@ GROUP BY 1 ORDER BY 2 DESC, 1 ASC LIMIT 10
 """
 
 
+TOP_MOVIE_ACTORS_IN_COUNTRY_SQL = f"""
+SELECT actors, CAST(count(*) AS BIGINT) AS appearances
+FROM (SELECT unnest({_sql.items('casts')}) AS actors FROM titles
+      WHERE contains(lower(country), lower('India')) AND type = 'Movie')
+GROUP BY 1 ORDER BY 2 DESC, 1 ASC LIMIT 10
+"""
+
+
 def keyword_labels(t: DataFrame, keywords: Sequence[str] = VIOLENCE_KEYWORDS,
                    whole_word: bool = False) -> DataFrame:
     """Count titles labelled ``Bad_Content`` (a keyword in the description) or ``Good_Content``.
@@ -426,6 +440,16 @@ def actor_recent_titles_job(spark, root):
     return actor_titles(_titles(spark, root), "Mira", AS_OF, 10)
 
 
+def actor_recent_movie_count_job(spark, root):
+    """How many movies featuring the actor were released in the last ten years."""
+    return actor_titles(_titles(spark, root), "Mira", AS_OF, 10, type_="Movie", count=True)
+
+
+def top_movie_actors_in_country_job(spark, root):
+    """The ten actors appearing in most movies from the country."""
+    return top_actors(_titles(spark, root), "India", 10, type_="Movie")
+
+
 def top_actors_in_country_job(spark, root):
     return top_actors(_titles(spark, root), "India", 10)
 

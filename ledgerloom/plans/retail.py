@@ -34,6 +34,12 @@ FROM retail_orders GROUP BY 1, 2
 """
 
 
+TECHNOLOGY_SALES_BY_PRODUCT_SQL = """
+SELECT category, product_name, CAST(sum(sales) AS DECIMAL(38,2)) AS sales
+FROM retail_orders WHERE category IN ('Technology') GROUP BY 1, 2
+"""
+
+
 def sales_by_year(r: DataFrame) -> DataFrame:
     """Yearly sales trend."""
     return r.groupBy(F.year("order_date").alias("year")).agg(_sales())
@@ -148,6 +154,11 @@ def sales_by_product_job(spark, root):
     return sales_by_product(_orders(spark, root))
 
 
+def technology_sales_by_product_job(spark, root):
+    """Product sales under the category slicer set to Technology."""
+    return sales_by_product(_orders(spark, root), ["Technology"])
+
+
 def retail_sales_by_year_job(spark, root):
     return sales_by_year(_orders(spark, root))
 

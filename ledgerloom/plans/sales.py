@@ -473,10 +473,20 @@ def product_report(sales: DataFrame, products: DataFrame,
         amr.cast("decimal(38,2)").alias("avg_monthly_revenue"))
 
 
-PRODUCT_REPORT_SQL = f"""
+def _product_report_sql(intended: bool) -> str:
+    orders = "count(DISTINCT f.order_number)" if intended else "count(f.order_number)"
+    if intended:
+        aor = _sql.half_up("total_sales", "NULLIF(total_orders, 0)")
+        amr = _sql.half_up("total_sales", "NULLIF(lifespan, 0)")
+    else:
+        aor = (f"CASE WHEN total_orders = 0 THEN total_sales "
+               f"ELSE {_sql.floor_div('total_sales', 'total_orders')} END")
+        amr = (f"CASE WHEN lifespan = 0 THEN CAST(total_sales AS DECIMAL(38,2)) "
+               f"ELSE {_sql.half_up('total_sales', 'lifespan')} END")
+    return f"""
 WITH a AS (
   SELECT p.product_key, p.product_name, p.category, p.subcategory, p.cost,
-         CAST(count(f.order_number) AS BIGINT) AS total_orders,
+         CAST({orders} AS BIGINT) AS total_orders,
          CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
          CAST(sum(f.quantity) AS BIGINT) AS total_quantity_sold,
          CAST(count(DISTINCT f.customer_key) AS BIGINT) AS total_customers,
@@ -489,14 +499,15 @@ SELECT product_key, product_name, category, subcategory, cost, total_orders, tot
        ELSE 'Low Performer' END AS product_segment,
   total_quantity_sold, total_customers, lifespan, last_order_date,
   CAST({_sql.months('last_order_date', "DATE '2025-07-01'")} AS INTEGER) AS recency,
-  CASE WHEN total_orders = 0 THEN total_sales
-       ELSE {_sql.floor_div('total_sales', 'total_orders')} END AS avg_order_revenue,
-  CASE WHEN lifespan = 0 THEN CAST(total_sales AS DECIMAL(38,2))
-       ELSE {_sql.half_up('total_sales', 'lifespan')} END AS avg_monthly_revenue
+  {aor} AS avg_order_revenue, {amr} AS avg_monthly_revenue
 FROM a
 """
 
 
+PRODUCT_REPORT_SQL = _product_report_sql(False)
+PRODUCT_REPORT_INTENDED_SQL = _product_report_sql(True)
+
+
 # --------------------------------------------------------------------------- loading
 
 #: The star schema's tables and their declared schemas.
@@ -599,6 +610,12 @@ def product_report_job(spark: SparkSession, root: str) -> DataFrame:
     return publish_view(report, "product_report")
 
 
+def product_report_intended_job(spark: SparkSession, root: str) -> DataFrame:
+    """The product report with distinct order counts, exact averages and NULL on zero divisors."""
+    return product_report(*_tables(spark, root, "fact_sales", "dim_products"), as_of=AS_OF,
+                          distinct_counts=True, exact_average=True, on_zero="null")
+
+
 def load_star_schema_job(spark: SparkSession, root: str) -> DataFrame:
     from ledgerloom.sources.tables import table_path
     return load_star_schema(spark, {t: table_path(root, t) for t in STAR_SCHEMA})

@@ -24,6 +24,8 @@ CASES = [
     (c.missing_director_job, c.MISSING_DIRECTOR_SQL),
     (c.actor_recent_titles_job, c.ACTOR_RECENT_TITLES_SQL),
     (c.top_actors_in_country_job, c.TOP_ACTORS_IN_COUNTRY_SQL),
+    (c.actor_recent_movie_count_job, c.ACTOR_RECENT_MOVIE_COUNT_SQL),
+    (c.top_movie_actors_in_country_job, c.TOP_MOVIE_ACTORS_IN_COUNTRY_SQL),
     (c.keyword_labels_job, c.KEYWORD_LABELS_SQL),
     (c.keyword_labels_whole_word_job, c.KEYWORD_LABELS_WHOLE_WORD_SQL),
     (c.catalog_title_profile_job, c.CATALOG_TITLE_PROFILE_SQL),

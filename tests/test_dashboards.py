@@ -26,6 +26,7 @@ CASES = [
     (pos.orders_by_month_job, pos.ORDERS_BY_MONTH_SQL),
     (pos.pos_sliced_kpis_job, pos.POS_SLICED_KPIS_SQL),
     (retail.sales_by_product_job, retail.SALES_BY_PRODUCT_SQL),
+    (retail.technology_sales_by_product_job, retail.TECHNOLOGY_SALES_BY_PRODUCT_SQL),
     (retail.retail_sales_by_year_job, retail.RETAIL_SALES_BY_YEAR_SQL),
     (retail.sales_by_state_job, retail.SALES_BY_STATE_SQL),
     (retail.customers_by_year_job, retail.CUSTOMERS_BY_YEAR_SQL),

@@ -24,6 +24,7 @@ CASES = [
     (sales.customer_report_job, sales.CUSTOMER_REPORT_SQL),
     (sales.customer_report_intended_job, sales.CUSTOMER_REPORT_INTENDED_SQL),
     (sales.product_report_job, sales.PRODUCT_REPORT_SQL),
+    (sales.product_report_intended_job, sales.PRODUCT_REPORT_INTENDED_SQL),
     (sales.load_star_schema_job, sales.LOAD_STAR_SCHEMA_SQL),
 ]
 
