@@ -40,12 +40,7 @@ def find_duplicates(df: DataFrame, keys: Sequence[str] | None = None,
     from ledgerloom.operators.keys import number_within_groups
     copies = repeat_rows(groups, "_copies", "_copy")
     others = [c for c in cols if c not in keys]
-    # NULL keys must group together, which a plain equality join would not do.
-    safe = copies.select(*cols, "_copy", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000"))
-                                            .alias(f"_k{i}") for i, k in enumerate(keys)],
-                         *[F.col(k).isNull().alias(f"_n{i}") for i, k in enumerate(keys)])
-    group_cols = [f"_k{i}" for i in range(len(keys))] + [f"_n{i}" for i in range(len(keys))]
-    numbered = number_within_groups(safe, row_num, group_cols, [*others, "_copy"])
+    numbered = number_within_groups(copies, row_num, keys, [*others, "_copy"])
     return numbered.where(F.col(row_num) > 1).select(*cols, F.col(row_num).cast("int").alias(row_num))
 
 

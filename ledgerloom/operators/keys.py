@@ -52,7 +52,8 @@ def number_within_groups(df: DataFrame, name: str, group: Sequence[str], order:
                          buckets: int | None = None) -> DataFrame:
     """Add ``name`` numbering rows 1..n within each group in ``order`` order.
 
-    ``group + order`` must identify rows uniquely. Unlike a window
+    ``group + order`` must identify rows uniquely; NULL group values form
+    their own group. Unlike a window
     ``row_number`` this never gathers a group into one task: a group holding
     a third of the table spans many ranges, each range numbers its rows
     locally, and a prefix sum over the small (group, range) count table gives
@@ -65,6 +66,11 @@ def number_within_groups(df: DataFrame, name: str, group: Sequence[str], order:
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = stats.select(*group, "_bucket", "_first",
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    keyed = ranged.join(offsets, [*group, "_bucket"])
-    return keyed.select(*df.columns,
+    # NULL group values form a group too, so the offsets join is NULL-safe.
+    renamed = offsets.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
+                             F.col("_bucket").alias("_b"), "_first", "_offset")
+    cond = [ranged["_bucket"] == renamed["_b"]] + [
+        ranged[g].eqNullSafe(renamed[f"_g{i}"]) for i, g in enumerate(group)]
+    keyed = ranged.join(renamed, cond)
+    return keyed.select(*[ranged[c] for c in df.columns],
                         (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias(name))

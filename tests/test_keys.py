@@ -45,3 +45,9 @@ def test_group_numbering_on_a_sampled_range(spark):
 def test_clean_inventory_at_larger_scale(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     assert_same(inventory.clean_inventory_job(spark, root), duck(root), inventory.CLEAN_INVENTORY_SQL)
+
+
+def test_group_numbering_keeps_null_groups(spark):
+    df = spark.createDataFrame([(None, 3), (None, 1), ("a", 2)], "g string, v int")
+    got = sorted((r.g or "-", r.v, r.n) for r in number_within_groups(df, "n", ["g"], ["v"]).collect())
+    assert got == [("-", 1, 1), ("-", 3, 2), ("a", 2, 1)]
