@@ -337,13 +337,12 @@ def customer_report(sales: DataFrame, customers: DataFrame, as_of: "dt.date | st
                  F.count_distinct("product_key").alias("_dproducts")]
     per_cust = _dated(sales).groupBy("customer_key").agg(*aggs)
     age = F.floor(completed_months("birthdate", day) / 12).cast("int")
-    # Hash-partitioning on the key alone lets this aggregate and a sort-merge
-    # join with the fact aggregate share one shuffle of the dimension.
+    # Rows of one key are counted map-side first, so a key loaded many times
+    # never lands in one task; the join then sees one row per key.
     dim = (customers.select(
         "customer_key", "customer_number",
         concat_skip_null("first_name", F.lit(" "), "last_name").alias("customer_name"),
         age.alias("age"))
-        .repartition("customer_key")
         .groupBy("customer_key", "customer_number", "customer_name", "age")
         .agg(F.count(F.lit(1)).alias("_mult")))
     j = per_cust.join(dim, "customer_key")
@@ -445,7 +444,7 @@ def product_report(sales: DataFrame, products: DataFrame,
     if distinct_counts:
         aggs.append(F.count_distinct("order_number").alias("_dorders"))
     per_prod = _dated(sales).groupBy("product_key").agg(*aggs)
-    dim = (products.repartition("product_key")
+    dim = (products
            .groupBy("product_key", "product_name", "category", "subcategory", "cost")
            .agg(F.count(F.lit(1)).alias("_mult")))
     j = per_prod.join(dim, "product_key")
