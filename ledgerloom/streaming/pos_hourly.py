@@ -38,13 +38,17 @@ def _event_time():
 def hourly_store_sales(lines: DataFrame, lateness: str = "10 days") -> DataFrame:
     """Per store and hour of ``sold_at``: distinct lines, quantity and sales, over a stream.
 
-    Works on a streaming or a batch DataFrame of till lines.
+    Works on a streaming DataFrame (with a watermark ``lateness`` behind the
+    latest sale) or on a batch DataFrame of till lines, which gives the same
+    figures in one pass.
     """
     hour_start = F.make_timestamp_ntz(F.year("sold_at"), F.month("sold_at"),
                                       F.dayofmonth("sold_at"), F.hour("sold_at"), F.lit(0), F.lit(0))
-    events = (lines.withColumn("_event", _event_time())
-              .withWatermark("_event", lateness)
-              .dropDuplicatesWithinWatermark(["line_id"]))
+    events = lines.withColumn("_event", _event_time())
+    if lines.isStreaming:
+        events = events.withWatermark("_event", lateness).dropDuplicatesWithinWatermark(["line_id"])
+    else:
+        events = events.dropDuplicates(["line_id"])
     return (events.groupBy("store_location", F.window("_event", "1 hour").alias("_w"),
                            hour_start.alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("lines"),

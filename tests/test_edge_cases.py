@@ -334,3 +334,31 @@ def test_pivot_table_counts(spark):
     out = {r.c: r for r in pivot_table(df, ["c"], F.col("y"), [1, 2], F.col("v"), "count",
                                        "n_{}").collect()}
     assert (out["x"].n_1, out["x"].n_2, out["y"].n_1) == (1, 1, 0)
+
+
+def test_inventory_drop_ids_keep_other_keys(spark):
+    rows = [_listing(o) for o in (10, 20, 30, 40)]
+    got = sorted(r.sku_id for r in inventory.clean_inventory(frame(spark, "inventory", rows),
+                                                             drop_ids=[2]).collect())
+    assert got == [1, 3, 4]
+
+
+def test_company_lookup_ignores_case_not_spaces(spark):
+    raw = frame(spark, "layoffs", [_layoff(company="Acme"), _layoff(company="ACME"),
+                                   _layoff(company=" Acme"), _layoff(company="Other")])
+    assert sorted(one(layoffs.company_lookup(raw, "acme"), "company")) == ["ACME", "Acme"]
+
+
+def test_title_profile_counts(spark):
+    t = frame(spark, "titles", [
+        _title(1, director="", duration="90 min", rating="PG", date_added="March 4, 2021",
+               release_year=2020),
+        _title(2, director=" Ana ", duration="2 Seasons", rating="74 min", date_added="2021-03-04",
+               release_year=1800),
+        _title(3, director=None, duration="1 hr", type="90 min")])
+    got = {r.column_name: (r.nulls, r.blanks, r.padded, r.bad)
+           for r in catalog.title_profile(t).collect()}
+    assert got["director"] == (1, 1, 1, 0)
+    assert got["duration"][3] == 1 and got["rating"][3] == 1 and got["type"][3] == 1
+    assert got["date_added"] == (1, 0, 0, 1) and got["release_year"] == (1, 0, 0, 1)
+    assert len(got) == 12
