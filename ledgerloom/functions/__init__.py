@@ -5,12 +5,13 @@ expressions, so it is evaluated inside whole-stage generated code.
 """
 
 from ledgerloom.functions.dates import completed_months, parse_long_date, parse_month_day_year
-from ledgerloom.functions.numeric import floor_div, half_up_ratio, half_up_units, scaled_decimal
+from ledgerloom.functions.numeric import (floor_div, half_up_ratio, half_up_units, scaled_decimal,
+                                          sum_exact)
 from ledgerloom.functions.text import (concat_skip_null, contains_ci, list_items, skill_set,
                                        whole_word_any)
 
 __all__ = [
     "completed_months", "parse_long_date", "parse_month_day_year",
-    "floor_div", "half_up_ratio", "half_up_units", "scaled_decimal",
+    "floor_div", "half_up_ratio", "half_up_units", "scaled_decimal", "sum_exact",
     "concat_skip_null", "contains_ci", "list_items", "skill_set", "whole_word_any",
 ]

@@ -67,3 +67,15 @@ def floor_div(num: "str | Column", den: "str | Column") -> Column:
     n = col(num).cast(_INT)
     d = col(den).cast(_INT)
     return F.when(d != 0, F.floor((n - F.pmod(n, d)) / d).cast("bigint"))
+
+
+def sum_exact(c: "str | Column", places: int = 2) -> Column:
+    """Exact sum of a decimal column with ``places`` fraction digits, as ``decimal(38, places)``.
+
+    Values are accumulated as whole ``10**-places`` units in a ``bigint``
+    instead of a wide decimal, which Spark would add up with arbitrary-precision
+    objects row by row. Sums beyond the ``bigint`` range (about 9.2e18 units)
+    fail under ANSI mode rather than wrap. NULL when every input is NULL.
+    """
+    units = (col(c) * F.lit(10 ** places)).cast("bigint")
+    return scaled_decimal(F.sum(units), places)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import half_up_ratio, half_up_units, scaled_decimal
+from ledgerloom.functions import half_up_ratio, half_up_units, scaled_decimal, sum_exact
 from ledgerloom.operators.analytics import apply_slicers, share_of_total, top_k
 from ledgerloom.sources import read_table, replace_table
 
@@ -50,7 +50,7 @@ FROM pos_sales
 
 
 def _total_sales():
-    return F.sum(line_sales()).cast("decimal(38,2)")
+    return sum_exact(line_sales(), 2)
 
 
 def kpis(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions import scaled_decimal, sum_exact
 from ledgerloom.operators.analytics import apply_slicers, pivot_sum, share_of_total, top_k
 from ledgerloom.sources import read_table
 
@@ -19,7 +20,7 @@ PIVOT_YEARS = (2020, 2021, 2022, 2023, 2024)
 
 
 def _sales():
-    return F.sum("sales").cast("decimal(38,2)").alias("sales")
+    return sum_exact("sales", 2).alias("sales")
 
 
 def sales_by_product(r: DataFrame, categories: Sequence[str] = ()) -> DataFrame:
@@ -84,7 +85,7 @@ def top_customers_by_profit(r: DataFrame, k: int = 5) -> DataFrame:
     """
     per = (r.groupBy("customer_id")
            .agg(F.min("customer_name").alias("customer_name"),
-                F.sum("profit").cast("decimal(38,2)").alias("profit"))
+                sum_exact("profit", 2).alias("profit"))
            .where(F.col("profit").isNotNull()))
     return top_k(per, [F.col("profit").desc(), F.col("customer_id").asc()], k)
 
@@ -115,9 +116,10 @@ def category_year_pivot(r: DataFrame, years: Sequence[int] = PIVOT_YEARS) -> Dat
 
     Every category with lines gets a row; a year without lines is NULL.
     """
-    out = pivot_sum(r, ["category"], F.year("order_date"), list(years), F.col("sales"),
-                    name="sales_{}")
-    return out.select("category", *[F.col(f"sales_{y}").cast("decimal(38,2)").alias(f"sales_{y}")
+    # Cents are summed as bigint and turned back into decimals once per cell.
+    cents = (F.col("sales") * 100).cast("bigint")
+    out = pivot_sum(r, ["category"], F.year("order_date"), list(years), cents, name="sales_{}")
+    return out.select("category", *[scaled_decimal(F.col(f"sales_{y}"), 2).alias(f"sales_{y}")
                                      for y in years])
 
 
@@ -132,7 +134,7 @@ def profit_by_category_state(r: DataFrame, years: Sequence[int] = (),
     sliced = apply_slicers(r, {"year": years, "category": categories},
                            {"year": F.year("order_date")})
     return sliced.groupBy("category", "state").agg(
-        _sales(), F.sum("profit").cast("decimal(38,2)").alias("profit"),
+        _sales(), sum_exact("profit", 2).alias("profit"),
         F.count_distinct("order_id").alias("orders"))
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.functions import sum_exact
 from ledgerloom.schemas import POS_SALES
 
 KEYS = ("store_location", "hour_start")
@@ -53,7 +54,7 @@ def hourly_store_sales(lines: DataFrame, lateness: str = "10 days") -> DataFrame
                            hour_start.alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.sum("quantity").cast("bigint").alias("quantity"),
-                 F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias("sales"))
+                 sum_exact(F.col("quantity") * F.col("unit_price"), 2).alias("sales"))
             .drop("_w"))
 
 
