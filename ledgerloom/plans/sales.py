@@ -22,12 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import (completed_months, concat_skip_null, floor_div, half_up_ratio,
-                                  half_up_units, scaled_decimal)
+                                  half_up_units)
 from ledgerloom.operators.analytics import running_total
+from ledgerloom.operators.cleaning import conform_schema
 from ledgerloom.plans import _sql
-from ledgerloom.sources import create_tables, publish_view, read_table, replace_tables
 from ledgerloom.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
-from ledgerloom.operators.cleaning import conform_schema
+from ledgerloom.sources import create_tables, publish_view, read_table, replace_tables
 
 #: Date the reports are computed as of when the caller does not pin one.
 AS_OF = dt.date(2025, 7, 1)

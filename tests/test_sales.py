@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerloom.plans import sales
 from tests.sqlcheck import assert_same, duck
