@@ -27,7 +27,7 @@ from ledgerloom.operators.analytics import running_total
 from ledgerloom.operators.cleaning import conform_schema
 from ledgerloom.plans import _sql
 from ledgerloom.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
-from ledgerloom.sources import create_tables, publish_view, read_table, replace_tables
+from ledgerloom.sources import create_tables, load_csv, publish_view, read_table, replace_tables
 
 #: Date the reports are computed as of when the caller does not pin one.
 AS_OF = dt.date(2025, 7, 1)
@@ -515,18 +515,25 @@ STAR_SCHEMA = {"dim_customers": DIM_CUSTOMERS, "dim_products": DIM_PRODUCTS,
 
 
 def load_star_schema(spark: SparkSession, sources: dict[str, str], namespace: str = "gold",
-                     root: str | None = None) -> DataFrame:
-    """Full refresh of the star schema from Parquet sources with declared types.
-
-    Each source is cast to its declared schema; a value that does not fit
-    fails the whole load and leaves the earlier tables in place. Rows are
-    never dropped or merged. Returns the row count of each table now loaded.
+                     root: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Full refresh of the star schema from Parquet or CSV sources with declared types.
+
+    The namespace and typed tables are declared first. Each source is read
+    with its declared schema (CSV with a header row, columns bound by
+    position, an empty field read as NULL); a value that does not fit fails
+    the whole load and leaves the earlier tables in place. Rows are never
+    dropped or merged. Returns the row count of each table now loaded.
     """
     create_tables(spark, namespace, STAR_SCHEMA, root)
     frames = {}
     for table, schema in STAR_SCHEMA.items():
-        raw = spark.read.parquet(sources[table])
-        typed = conform_schema(raw, {f.name: f.dataType for f in schema.fields})
+        if fmt == "csv":
+            typed = load_csv(spark, sources[table], schema)
+        elif fmt == "parquet":
+            raw = spark.read.parquet(sources[table])
+            typed = conform_schema(raw, {f.name: f.dataType for f in schema.fields})
+        else:
+            raise ValueError("fmt must be 'parquet' or 'csv'")
         frames[table] = typed.select(*[f.name for f in schema.fields])
     replace_tables(spark, namespace, frames, root)
     counts = [spark.table(f"`{namespace}`.`{t}`").agg(F.count(F.lit(1)).alias("rows_loaded"))

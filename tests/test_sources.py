@@ -18,7 +18,9 @@ from ledgerloom.sources.tables import table_path
 def test_csv_round_trip(spark, sf001):
     products = read_table(spark, sf001, "dim_products")
     folder = tempfile.mkdtemp(prefix="csv-")
-    products.write.mode("overwrite").option("header", True).csv(f"{folder}/p")
+    (products.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(f"{folder}/p"))
     back = load_csv(spark, f"{folder}/p", DIM_PRODUCTS)
     assert back.exceptAll(products).count() == 0 and products.exceptAll(back).count() == 0
 
@@ -84,3 +86,20 @@ def test_create_tables_declares_empty_typed_tables(spark):
     create_tables(spark, "declared_ns", {"dim_products": DIM_PRODUCTS})
     t = spark.table("declared_ns.dim_products")
     assert t.count() == 0 and t.schema == DIM_PRODUCTS
+
+
+def test_star_schema_from_csv_exports(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="star-csv-")
+    sources = {}
+    for t in sales.STAR_SCHEMA:
+        (read_table(spark, sf001, t).write.option("header", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(f"{folder}/{t}"))
+        sources[t] = f"{folder}/{t}"
+    counts = {r.table_name: r.rows_loaded for r in
+              sales.load_star_schema(spark, sources, namespace="gold_csv", fmt="csv").collect()}
+    for t in sales.STAR_SCHEMA:
+        original = read_table(spark, sf001, t)
+        loaded = spark.table(f"gold_csv.{t}")
+        assert counts[t] == original.count()
+        assert loaded.exceptAll(original).count() == 0 and original.exceptAll(loaded).count() == 0
