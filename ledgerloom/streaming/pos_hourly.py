@@ -16,6 +16,12 @@ they were sold, and tills resend some lines. The stream:
 
 The current value of an hour is its row from the latest batch, which
 :func:`read_hourly_sales` picks per key with ``max_by``.
+
+State size: the deduplication keeps one entry per line sold within the
+last ``lateness``, the aggregation one per store and hour still open. For
+large volumes run the query with the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``), which keeps that state
+on local disk instead of executor memory.
 """
 
 from __future__ import annotations
