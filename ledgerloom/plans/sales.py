@@ -259,6 +259,23 @@ FROM dim_products GROUP BY 1
 """
 
 
+def _with_distinct_orders(dated: DataFrame, key: str) -> DataFrame:
+    """Per-``key`` line aggregates plus ``_dorders``, the number of distinct non-NULL orders.
+
+    The lines are first reduced to one row per (key, order), mostly map-side,
+    and then to one row per key, which counts the orders; this avoids the
+    Expand that a second distinct count in the same aggregate would need.
+    """
+    per_order = dated.groupBy(key, "order_number").agg(
+        F.sum("sales_amount").alias("_s"), F.sum("quantity").alias("_q"),
+        F.count("order_number").alias("_o"), F.count("product_key").alias("_p"),
+        F.min("order_date").alias("_f"), F.max("order_date").alias("_l"))
+    rollup = {"_sales": F.sum("_s"), "_qty": F.sum("_q"), "_orders": F.sum("_o"),
+              "_products": F.sum("_p"), "_first": F.min("_f"), "_last": F.max("_l")}
+    return per_order.groupBy(key).agg(*[v.alias(n) for n, v in rollup.items()],
+                                      F.count("order_number").alias("_dorders"))
+
+
 # --------------------------------------------------------------------------- customers
 
 def _segment(lifespan: Column, spending: Column, min_months: int, spend: int,
@@ -329,13 +346,16 @@ def customer_report(sales: DataFrame, customers: DataFrame, as_of: "dt.date | st
     ``on_zero='null'`` returns NULL instead of the total for zero divisors.
     """
     day = _as_of(as_of)
-    aggs = [F.sum("sales_amount").alias("_sales"), F.sum("quantity").alias("_qty"),
+    dated = _dated(sales)
+    base = [F.sum("sales_amount").alias("_sales"), F.sum("quantity").alias("_qty"),
             F.count("order_number").alias("_orders"), F.count("product_key").alias("_products"),
             F.min("order_date").alias("_first"), F.max("order_date").alias("_last")]
     if distinct_counts:
-        aggs += [F.count_distinct("order_number").alias("_dorders"),
-                 F.count_distinct("product_key").alias("_dproducts")]
-    per_cust = _dated(sales).groupBy("customer_key").agg(*aggs)
+        per_cust = _with_distinct_orders(dated, "customer_key").join(
+            dated.groupBy("customer_key").agg(F.count_distinct("product_key").alias("_dproducts")),
+            "customer_key")
+    else:
+        per_cust = dated.groupBy("customer_key").agg(*base)
     age = F.floor(completed_months("birthdate", day) / 12).cast("int")
     # Rows of one key are counted map-side first, so a key loaded many times
     # never lands in one task; the join then sees one row per key.
@@ -438,12 +458,16 @@ def product_report(sales: DataFrame, products: DataFrame,
     counts distinct customers.
     """
     day = _as_of(as_of)
-    aggs = [F.count("order_number").alias("_orders"), F.sum("sales_amount").alias("_sales"),
-            F.sum("quantity").alias("_qty"), F.count_distinct("customer_key").alias("_customers"),
-            F.min("order_date").alias("_first"), F.max("order_date").alias("_last")]
+    dated = _dated(sales)
+    base = [F.count("order_number").alias("_orders"), F.sum("sales_amount").alias("_sales"),
+            F.sum("quantity").alias("_qty"), F.min("order_date").alias("_first"),
+            F.max("order_date").alias("_last")]
+    customers = F.count_distinct("customer_key").alias("_customers")
     if distinct_counts:
-        aggs.append(F.count_distinct("order_number").alias("_dorders"))
-    per_prod = _dated(sales).groupBy("product_key").agg(*aggs)
+        per_prod = _with_distinct_orders(dated, "product_key").join(
+            dated.groupBy("product_key").agg(customers), "product_key")
+    else:
+        per_prod = dated.groupBy("product_key").agg(*base, customers)
     dim = (products
            .groupBy("product_key", "product_name", "category", "subcategory", "cost")
            .agg(F.count(F.lit(1)).alias("_mult")))
