@@ -42,3 +42,14 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), duck(root), sql)
+
+
+def test_weekday_and_month_slicers(spark, sf001):
+    got = pos.sliced_kpis(pos.read_table(spark, sf001, "pos_sales"), months=(1, 6), weekdays=(1, 7))
+    sql = pos._kpi_sql("WHERE month(sold_at) IN (1, 6) AND dayofweek(sold_at) + 1 IN (1, 7)")
+    assert_same(got, duck(sf001), sql)
+
+
+def test_empty_slice_gives_null_averages(spark, sf001):
+    row = pos.sliced_kpis(pos.read_table(spark, sf001, "pos_sales"), stores=("Nowhere",)).first()
+    assert row.footfall == 0 and row.total_sales is None and row.avg_bill is None
