@@ -13,6 +13,8 @@ from ledgerloom.operators import cleaning as cln
 from ledgerloom.plans import catalog, inventory, layoffs, sales
 from tests.frames import d, frame
 
+# People, companies, titles, stores and amounts in these rows are made up for the tests.
+
 
 def one(df, col):
     return [r[col] for r in df.collect()]

@@ -8,6 +8,8 @@ from ledgerloom.operators.keys import number_within_groups
 from ledgerloom.plans import recommend
 from tests.sqlcheck import assert_same, duck
 
+# People, companies, titles, stores and amounts in these rows are made up for the tests.
+
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_matches_all_pairs(spark, request, which):

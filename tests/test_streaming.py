@@ -10,6 +10,8 @@ from decimal import Decimal
 from ledgerloom.schemas import POS_SALES
 from ledgerloom.streaming import hourly_store_sales, read_hourly_sales, start_hourly_sales_stream
 
+# People, companies, titles, stores and amounts in these rows are made up for the tests.
+
 
 def _line(line_id, sold, received, qty=1, price="2.50", store="Harbor Point"):
     return (line_id, line_id // 10, sold, received, store, "Coffee", "Latte", "Small", qty,
