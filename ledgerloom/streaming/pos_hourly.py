@@ -17,6 +17,11 @@ they were sold, and tills resend some lines. The stream:
 The current value of an hour is its row from the latest batch, which
 :func:`read_hourly_sales` picks per key with ``max_by``.
 
+The sink grows by one small folder per micro-batch, holding only the hours
+that batch changed. A long-running deployment should fold it now and then:
+write ``read_hourly_sales`` to a new snapshot table and read that snapshot
+together with the batches after it.
+
 State size: the deduplication keeps one entry per line sold within the
 last ``lateness``, the aggregation one per store and hour still open. For
 large volumes run the query with the RocksDB state store
