@@ -18,9 +18,10 @@ The current value of an hour is its row from the latest batch, which
 :func:`read_hourly_sales` picks per key with ``max_by``.
 
 The sink grows by one small folder per micro-batch, holding only the hours
-that batch changed. A long-running deployment should fold it now and then:
-write ``read_hourly_sales`` to a new snapshot table and read that snapshot
-together with the batches after it.
+that batch changed. A long-running deployment folds it now and then with
+:func:`fold_hourly_sales` into a new snapshot folder; readers then pass that
+snapshot to :func:`read_hourly_sales`, which adds only the later batches
+(partition pruning on ``batch_id`` skips the folded ones).
 
 State size: the deduplication keeps one entry per line sold within the
 last ``lateness``, the aggregation one per store and hour still open. For
@@ -99,9 +100,34 @@ def start_hourly_sales_stream(spark: SparkSession, source: str, checkpoint: str,
     return writer.start()
 
 
-def read_hourly_sales(spark: SparkSession, sink: str) -> DataFrame:
-    """The current hourly figures: for each store and hour, the row of the latest batch."""
+def read_hourly_sales(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
+    """The current hourly figures: for each store and hour, the row of the latest batch.
+
+    With ``snapshot`` (a folder written by :func:`fold_hourly_sales`), the
+    snapshot's rows stand for every batch it folded and only later batches
+    are read from the sink.
+    """
     batches = spark.read.parquet(sink)
+    cols = [*KEYS, "lines", "quantity", "sales", "batch_id"]
+    if snapshot is not None:
+        folded = spark.read.parquet(snapshot)
+        last = folded.agg(F.max("batch_id")).scalar()
+        batches = batches.where(F.col("batch_id") > last).select(*cols).unionByName(
+            folded.select(*cols))
     latest = F.max_by(F.struct("lines", "quantity", "sales"), "batch_id")
     return (batches.groupBy(*KEYS).agg(latest.alias("_v"))
             .select(*KEYS, "_v.lines", "_v.quantity", "_v.sales"))
+
+
+def fold_hourly_sales(spark: SparkSession, sink: str, target: str,
+                      snapshot: str | None = None) -> str:
+    """Write the current hourly figures, with the last batch they include, to ``target``.
+
+    ``target`` must be a new folder; nothing is deleted. Returns ``target``,
+    to be passed as ``snapshot`` to later reads and folds.
+    """
+    source = spark.read.parquet(sink)
+    last = source.agg(F.max("batch_id")).scalar()
+    current = read_hourly_sales(spark, sink, snapshot)
+    current.withColumn("batch_id", last.cast("long")).write.parquet(target)
+    return target

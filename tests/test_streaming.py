@@ -8,7 +8,8 @@ import tempfile
 from decimal import Decimal
 
 from ledgerloom.schemas import POS_SALES
-from ledgerloom.streaming import hourly_store_sales, read_hourly_sales, start_hourly_sales_stream
+from ledgerloom.streaming import (fold_hourly_sales, hourly_store_sales, read_hourly_sales,
+                                  start_hourly_sales_stream)
 
 # People, companies, titles, stores and amounts in these rows are made up for the tests.
 
@@ -36,10 +37,14 @@ def test_late_and_resent_lines_across_a_restart(spark):
               _line(5, t(2023, 3, 11, 8, 10), t(2023, 3, 11, 8, 11), store="Old Town")]
     _deliver(spark, arrivals, 0, first)
     start_hourly_sales_stream(spark, f"{arrivals}/*", ckpt, sink, available_now=True).awaitTermination()
+    snapshot = fold_hourly_sales(spark, sink, os.path.join(base, "snap"))
     _deliver(spark, arrivals, 1, second)
     start_hourly_sales_stream(spark, f"{arrivals}/*", ckpt, sink, available_now=True).awaitTermination()
     got = {(r.store_location, r.hour_start): (r.lines, r.quantity, r.sales)
            for r in read_hourly_sales(spark, sink).collect()}
+    folded = {(r.store_location, r.hour_start): (r.lines, r.quantity, r.sales)
+              for r in read_hourly_sales(spark, sink, snapshot).collect()}
+    assert folded == got
     assert got == {
         ("Harbor Point", t(2023, 3, 1, 9)): (3, 6, Decimal("15.00")),
         ("Harbor Point", t(2023, 3, 11, 8)): (1, 1, Decimal("2.50")),
