@@ -49,9 +49,12 @@ def items(col: str) -> str:
 
 def long_date(col: str) -> str:
     """Parse 'Month D, YYYY' after leading spaces (NULL when it does not parse)."""
-    return f"CAST(try_strptime(ltrim({col}, ' '), '%B %d, %Y') AS DATE)"
+    text = f"ltrim({col}, ' ')"
+    return (f"CASE WHEN regexp_full_match({text}, '[A-Za-z]+ [0-9]{{1,2}}, [0-9]{{4}}') "
+            f"THEN CAST(try_strptime({text}, '%B %d, %Y') AS DATE) END")
 
 
 def mdy_date(col: str) -> str:
     """Parse 'M/D/YYYY' (NULL when it does not parse)."""
-    return f"CAST(try_strptime({col}, '%m/%d/%Y') AS DATE)"
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+            f"THEN CAST(try_strptime({col}, '%m/%d/%Y') AS DATE) END")

@@ -364,3 +364,16 @@ def test_title_profile_counts(spark):
     assert got["duration"][3] == 1 and got["rating"][3] == 1 and got["type"][3] == 1
     assert got["date_added"] == (1, 0, 0, 1) and got["release_year"] == (1, 0, 0, 1)
     assert len(got) == 12
+
+
+def test_date_text_must_have_the_exact_shape(spark):
+    from ledgerloom.functions import parse_long_date, parse_month_day_year
+    numeric = spark.createDataFrame([(v,) for v in ["3/6/2023", "03/06/2023", "3/6/23", "3/6/2023 ",
+                                                    "3/6/-2023", "2/30/2023"]], "s string")
+    got = one(numeric.select(parse_month_day_year("s", strict=False).cast("string").alias("d")), "d")
+    assert got == ["2023-03-06", "2023-03-06", None, None, None, None]
+    long = spark.createDataFrame([(v,) for v in ["  march 4, 2021", "March 04, 2021", "March 4, 21",
+                                                 "March  4, 2021", "March 4, 2021 ", "Mar 4, 2021"]],
+                                 "s string")
+    got = one(long.select(parse_long_date("s", strict=False).cast("string").alias("d")), "d")
+    assert got == ["2021-03-04", "2021-03-04", None, None, None, None]
