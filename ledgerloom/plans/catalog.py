@@ -380,91 +380,91 @@ def _titles(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "titles")
 
 
-def count_by_type_job(spark, root):
+def count_by_type_job(spark: SparkSession, root: str) -> DataFrame:
     return count_by_type(_titles(spark, root))
 
 
-def most_common_rating_job(spark, root):
+def most_common_rating_job(spark: SparkSession, root: str) -> DataFrame:
     return most_common_rating(_titles(spark, root))
 
 
-def released_in_year_job(spark, root):
+def released_in_year_job(spark: SparkSession, root: str) -> DataFrame:
     return released_in(_titles(spark, root), 2020, "Movie")
 
 
-def top_countries_job(spark, root):
+def top_countries_job(spark: SparkSession, root: str) -> DataFrame:
     return top_countries(_titles(spark, root), 5)
 
 
-def longest_movie_job(spark, root):
+def longest_movie_job(spark: SparkSession, root: str) -> DataFrame:
     return longest_movie(_titles(spark, root))
 
 
-def longest_movie_numeric_job(spark, root):
+def longest_movie_numeric_job(spark: SparkSession, root: str) -> DataFrame:
     return longest_movie_numeric(_titles(spark, root))
 
 
-def recently_added_job(spark, root):
+def recently_added_job(spark: SparkSession, root: str) -> DataFrame:
     return recently_added(_titles(spark, root), AS_OF, 5)
 
 
-def titles_by_director_job(spark, root):
+def titles_by_director_job(spark: SparkSession, root: str) -> DataFrame:
     return by_director(_titles(spark, root), "Kofi")
 
 
-def long_running_shows_job(spark, root):
+def long_running_shows_job(spark: SparkSession, root: str) -> DataFrame:
     return long_running_shows(_titles(spark, root), 5)
 
 
-def genre_counts_job(spark, root):
+def genre_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return genre_counts(_titles(spark, root))
 
 
-def country_yearly_share_job(spark, root):
+def country_yearly_share_job(spark: SparkSession, root: str) -> DataFrame:
     return country_yearly_share(_titles(spark, root), "India", 5, "exact")
 
 
-def country_yearly_share_member_job(spark, root):
+def country_yearly_share_member_job(spark: SparkSession, root: str) -> DataFrame:
     return country_yearly_share(_titles(spark, root), "India", 5, "member")
 
 
-def documentary_movies_job(spark, root):
+def documentary_movies_job(spark: SparkSession, root: str) -> DataFrame:
     return in_genre(_titles(spark, root), "Documentaries", "Movie")
 
 
-def missing_director_job(spark, root):
+def missing_director_job(spark: SparkSession, root: str) -> DataFrame:
     return missing_director(_titles(spark, root))
 
 
-def actor_recent_titles_job(spark, root):
+def actor_recent_titles_job(spark: SparkSession, root: str) -> DataFrame:
     return actor_titles(_titles(spark, root), "Mira", AS_OF, 10)
 
 
-def actor_recent_movie_count_job(spark, root):
+def actor_recent_movie_count_job(spark: SparkSession, root: str) -> DataFrame:
     """How many movies featuring the actor were released in the last ten years."""
     return actor_titles(_titles(spark, root), "Mira", AS_OF, 10, type_="Movie", count=True)
 
 
-def top_movie_actors_in_country_job(spark, root):
+def top_movie_actors_in_country_job(spark: SparkSession, root: str) -> DataFrame:
     """The ten actors appearing in most movies from the country."""
     return top_actors(_titles(spark, root), "India", 10, type_="Movie")
 
 
-def top_actors_in_country_job(spark, root):
+def top_actors_in_country_job(spark: SparkSession, root: str) -> DataFrame:
     return top_actors(_titles(spark, root), "India", 10)
 
 
-def keyword_labels_job(spark, root):
+def keyword_labels_job(spark: SparkSession, root: str) -> DataFrame:
     return keyword_labels(_titles(spark, root))
 
 
-def keyword_labels_whole_word_job(spark, root):
+def keyword_labels_whole_word_job(spark: SparkSession, root: str) -> DataFrame:
     return keyword_labels(_titles(spark, root), whole_word=True)
 
 
-def catalog_title_profile_job(spark, root):
+def catalog_title_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return title_profile(_titles(spark, root))
 
 
-def load_titles_job(spark, root):
+def load_titles_job(spark: SparkSession, root: str) -> DataFrame:
     return load_titles(spark, table_path(root, "titles"))

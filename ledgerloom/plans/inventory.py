@@ -284,71 +284,71 @@ def _clean(spark: SparkSession, root: str, with_key: bool = False) -> DataFrame:
     return clean_inventory(_raw(spark, root), with_key=with_key)
 
 
-def clean_inventory_job(spark, root):
+def clean_inventory_job(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the cleaned listing table from raw and write it once to staging."""
     return stage(clean_inventory(_raw(spark, root)), "inventory_clean")
 
 
-def clean_inventory_drop_zero_price_job(spark, root):
+def clean_inventory_drop_zero_price_job(spark: SparkSession, root: str) -> DataFrame:
     return stage(clean_inventory(_raw(spark, root), drop_zero_price=True),
                  "inventory_clean_no_zero_price")
 
 
-def top_discounts_job(spark, root):
+def top_discounts_job(spark: SparkSession, root: str) -> DataFrame:
     return top_discounts(_clean(spark, root), 10)
 
 
-def out_of_stock_products_job(spark, root):
+def out_of_stock_products_job(spark: SparkSession, root: str) -> DataFrame:
     return out_of_stock(_clean(spark, root))
 
 
-def out_of_stock_premium_job(spark, root):
+def out_of_stock_premium_job(spark: SparkSession, root: str) -> DataFrame:
     return out_of_stock(_clean(spark, root), Decimal("500.00"))
 
 
-def category_revenue_job(spark, root):
+def category_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     return category_revenue(_clean(spark, root))
 
 
-def category_revenue_by_stock_job(spark, root):
+def category_revenue_by_stock_job(spark: SparkSession, root: str) -> DataFrame:
     return category_revenue(_clean(spark, root), weight_by="availableQuantity")
 
 
-def premium_low_discount_job(spark, root):
+def premium_low_discount_job(spark: SparkSession, root: str) -> DataFrame:
     return premium_low_discount(_clean(spark, root))
 
 
-def top_discount_categories_job(spark, root):
+def top_discount_categories_job(spark: SparkSession, root: str) -> DataFrame:
     return top_discount_categories(_clean(spark, root), 5)
 
 
-def price_per_gram_job(spark, root):
+def price_per_gram_job(spark: SparkSession, root: str) -> DataFrame:
     return price_per_gram(_clean(spark, root), 100)
 
 
-def weight_classes_job(spark, root):
+def weight_classes_job(spark: SparkSession, root: str) -> DataFrame:
     return weight_classes(_clean(spark, root, with_key=True))
 
 
-def inventory_weight_job(spark, root):
+def inventory_weight_job(spark: SparkSession, root: str) -> DataFrame:
     return inventory_weight(_clean(spark, root))
 
 
-def stock_status_counts_job(spark, root):
+def stock_status_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return stock_status_counts(_clean(spark, root))
 
 
-def repeated_product_names_job(spark, root):
+def repeated_product_names_job(spark: SparkSession, root: str) -> DataFrame:
     return repeated_names(_clean(spark, root))
 
 
-def zero_price_listings_job(spark, root):
+def zero_price_listings_job(spark: SparkSession, root: str) -> DataFrame:
     return zero_price_listings(_clean(spark, root, with_key=True))
 
 
-def missing_quantity_listings_job(spark, root):
+def missing_quantity_listings_job(spark: SparkSession, root: str) -> DataFrame:
     return missing_quantity(_clean(spark, root, with_key=True))
 
 
-def distinct_inventory_categories_job(spark, root):
+def distinct_inventory_categories_job(spark: SparkSession, root: str) -> DataFrame:
     return distinct_categories(_raw(spark, root))

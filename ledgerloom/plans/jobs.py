@@ -151,29 +151,29 @@ def _postings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "job_postings")
 
 
-def salary_by_role_job(spark, root):
+def salary_by_role_job(spark: SparkSession, root: str) -> DataFrame:
     return salary_by_role(_postings(spark, root))
 
 
-def skills_for_role_job(spark, root):
+def skills_for_role_job(spark: SparkSession, root: str) -> DataFrame:
     return skills_for_role(_postings(spark, root), 10)
 
 
-def salary_by_skill_job(spark, root):
+def salary_by_skill_job(spark: SparkSession, root: str) -> DataFrame:
     return salary_by_skill(_postings(spark, root))
 
 
-def salary_by_skill_and_role_job(spark, root):
+def salary_by_skill_and_role_job(spark: SparkSession, root: str) -> DataFrame:
     return salary_by_skill(_postings(spark, root), by_role=True)
 
 
-def high_value_skills_job(spark, root):
+def high_value_skills_job(spark: SparkSession, root: str) -> DataFrame:
     return high_value_skills(_postings(spark, root))
 
 
-def best_role_match_job(spark, root):
+def best_role_match_job(spark: SparkSession, root: str) -> DataFrame:
     return best_role_match(_postings(spark, root), DEFAULT_SKILLS)
 
 
-def salary_percentiles_by_role_job(spark, root):
+def salary_percentiles_by_role_job(spark: SparkSession, root: str) -> DataFrame:
     return salary_percentiles_by_role(_postings(spark, root))

@@ -311,70 +311,70 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return clean_layoffs(_raw(spark, root))
 
 
-def clean_layoffs_job(spark, root):
+def clean_layoffs_job(spark: SparkSession, root: str) -> DataFrame:
     """Clean the raw export and write the rows to a new staging table."""
     return stage(clean_layoffs(_raw(spark, root)), "layoffs_clean")
 
 
-def clean_layoffs_dedupe_last_job(spark, root):
+def clean_layoffs_dedupe_last_job(spark: SparkSession, root: str) -> DataFrame:
     return stage(clean_layoffs(_raw(spark, root), dedupe_last=True), "layoffs_clean_dedupe_last")
 
 
-def duplicate_layoff_rows_job(spark, root):
+def duplicate_layoff_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_rows(_raw(spark, root))
 
 
-def industry_fill_candidates_job(spark, root):
+def industry_fill_candidates_job(spark: SparkSession, root: str) -> DataFrame:
     return industry_fill_candidates(_raw(spark, root))
 
 
-def layoffs_without_measures_job(spark, root):
+def layoffs_without_measures_job(spark: SparkSession, root: str) -> DataFrame:
     return without_measures(_raw(spark, root))
 
 
-def distinct_industries_job(spark, root):
+def distinct_industries_job(spark: SparkSession, root: str) -> DataFrame:
     return distinct_industries(_raw(spark, root))
 
 
-def date_parse_preview_job(spark, root):
+def date_parse_preview_job(spark: SparkSession, root: str) -> DataFrame:
     return date_parse_preview(_raw(spark, root))
 
 
-def country_fix_preview_job(spark, root):
+def country_fix_preview_job(spark: SparkSession, root: str) -> DataFrame:
     return country_fix_preview(_raw(spark, root))
 
 
-def company_lookup_job(spark, root):
+def company_lookup_job(spark: SparkSession, root: str) -> DataFrame:
     return company_lookup(_raw(spark, root))
 
 
-def layoff_extremes_job(spark, root):
+def layoff_extremes_job(spark: SparkSession, root: str) -> DataFrame:
     return extremes(_clean(spark, root))
 
 
-def full_shutdowns_job(spark, root):
+def full_shutdowns_job(spark: SparkSession, root: str) -> DataFrame:
     return full_shutdowns(_clean(spark, root))
 
 
-def layoffs_by_company_job(spark, root):
+def layoffs_by_company_job(spark: SparkSession, root: str) -> DataFrame:
     return by_company(_clean(spark, root))
 
 
-def layoffs_by_date_job(spark, root):
+def layoffs_by_date_job(spark: SparkSession, root: str) -> DataFrame:
     return by_date(_clean(spark, root))
 
 
-def layoffs_by_year_job(spark, root):
+def layoffs_by_year_job(spark: SparkSession, root: str) -> DataFrame:
     return by_year(_clean(spark, root))
 
 
-def rolling_layoffs_job(spark, root):
+def rolling_layoffs_job(spark: SparkSession, root: str) -> DataFrame:
     return rolling(_clean(spark, root))
 
 
-def layoffs_by_company_year_job(spark, root):
+def layoffs_by_company_year_job(spark: SparkSession, root: str) -> DataFrame:
     return by_company_year(_clean(spark, root))
 
 
-def top_companies_per_year_job(spark, root):
+def top_companies_per_year_job(spark: SparkSession, root: str) -> DataFrame:
     return top_companies_per_year(_clean(spark, root), 5)

@@ -220,47 +220,47 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_lines(read_table(spark, root, "pos_sales"))
 
 
-def stage_pos_sales_job(spark, root):
+def stage_pos_sales_job(spark: SparkSession, root: str) -> DataFrame:
     """Stage deduplicated till lines into the replaced table ``pos.sales_lines``."""
     return replace_table(stage_lines(read_table(spark, root, "pos_sales")), "pos", "sales_lines")
 
 
-def pos_kpis_job(spark, root):
+def pos_kpis_job(spark: SparkSession, root: str) -> DataFrame:
     return kpis(_lines(spark, root))
 
 
-def quantity_by_hour_job(spark, root):
+def quantity_by_hour_job(spark: SparkSession, root: str) -> DataFrame:
     return quantity_by_hour(_lines(spark, root))
 
 
-def category_mix_job(spark, root):
+def category_mix_job(spark: SparkSession, root: str) -> DataFrame:
     return category_mix(_lines(spark, root))
 
 
-def size_mix_job(spark, root):
+def size_mix_job(spark: SparkSession, root: str) -> DataFrame:
     return size_mix(_lines(spark, root))
 
 
-def top_pos_products_job(spark, root):
+def top_pos_products_job(spark: SparkSession, root: str) -> DataFrame:
     return top_products(_lines(spark, root), 5)
 
 
-def store_performance_job(spark, root):
+def store_performance_job(spark: SparkSession, root: str) -> DataFrame:
     return store_performance(_lines(spark, root))
 
 
-def orders_by_weekday_job(spark, root):
+def orders_by_weekday_job(spark: SparkSession, root: str) -> DataFrame:
     return orders_by_weekday(_lines(spark, root))
 
 
-def orders_by_period_job(spark, root):
+def orders_by_period_job(spark: SparkSession, root: str) -> DataFrame:
     return orders_by_period(_lines(spark, root), "day")
 
 
-def orders_by_month_job(spark, root):
+def orders_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     return orders_by_period(_lines(spark, root), "month")
 
 
-def pos_sliced_kpis_job(spark, root):
+def pos_sliced_kpis_job(spark: SparkSession, root: str) -> DataFrame:
     return sliced_kpis(read_table(spark, root, "pos_sales"), months=(3, 4),
                        stores=("Harbor Point",), categories=("Coffee", "Tea"))

@@ -152,38 +152,38 @@ def _orders(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "retail_orders")
 
 
-def sales_by_product_job(spark, root):
+def sales_by_product_job(spark: SparkSession, root: str) -> DataFrame:
     return sales_by_product(_orders(spark, root))
 
 
-def technology_sales_by_product_job(spark, root):
+def technology_sales_by_product_job(spark: SparkSession, root: str) -> DataFrame:
     """Product sales under the category slicer set to Technology."""
     return sales_by_product(_orders(spark, root), ["Technology"])
 
 
-def retail_sales_by_year_job(spark, root):
+def retail_sales_by_year_job(spark: SparkSession, root: str) -> DataFrame:
     return sales_by_year(_orders(spark, root))
 
 
-def sales_by_state_job(spark, root):
+def sales_by_state_job(spark: SparkSession, root: str) -> DataFrame:
     return sales_by_state(_orders(spark, root))
 
 
-def customers_by_year_job(spark, root):
+def customers_by_year_job(spark: SparkSession, root: str) -> DataFrame:
     return customers_by_year(_orders(spark, root))
 
 
-def top_customers_by_profit_job(spark, root):
+def top_customers_by_profit_job(spark: SparkSession, root: str) -> DataFrame:
     return top_customers_by_profit(_orders(spark, root), 5)
 
 
-def monthly_retail_sales_job(spark, root):
+def monthly_retail_sales_job(spark: SparkSession, root: str) -> DataFrame:
     return monthly_sales(_orders(spark, root))
 
 
-def category_year_pivot_job(spark, root):
+def category_year_pivot_job(spark: SparkSession, root: str) -> DataFrame:
     return category_year_pivot(_orders(spark, root))
 
 
-def retail_profit_by_category_state_job(spark, root):
+def retail_profit_by_category_state_job(spark: SparkSession, root: str) -> DataFrame:
     return profit_by_category_state(_orders(spark, root))
