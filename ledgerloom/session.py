@@ -26,7 +26,11 @@ def build_session(app_name: str = "ledgerloom", master: str | None = None,
     """Build (or reuse) a session with the library's defaults.
 
     ``shuffle_partitions`` should be sized so that one shuffle partition holds a
-    few hundred megabytes at the target data size; AQE coalesces small ones.
+    few hundred megabytes at the target data size (for example about 40,000
+    for 10 TB of shuffled data); AQE coalesces partitions that turn out small
+    and splits skewed join partitions. Scan splits follow
+    ``spark.sql.files.maxPartitionBytes`` (128 MB by default), which suits
+    large Parquet files with several row groups.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
