@@ -66,7 +66,11 @@ def floor_div(num: "str | Column", den: "str | Column") -> Column:
     """
     n = col(num).cast(_INT)
     d = col(den).cast(_INT)
-    return F.when(d != 0, F.floor((n - F.pmod(n, d)) / d).cast("bigint"))
+    # floor(n / d) == floor(-n / -d): work with a positive divisor, for which
+    # pmod is the non-negative remainder and the division below is exact.
+    pn = F.when(d < 0, -n).otherwise(n)
+    pd = F.abs(d)
+    return F.when(d != 0, F.floor((pn - F.pmod(pn, pd)) / pd).cast("bigint"))
 
 
 def sum_exact(c: "str | Column", places: int = 2) -> Column:

@@ -37,9 +37,11 @@ def half_up(n: str, d: str, places: int = 2) -> str:
 
 def floor_div(n: str, d: str) -> str:
     """Integer division rounding toward negative infinity, as BIGINT."""
-    n_, d_ = f"CAST(({n}) AS HUGEINT)", f"CAST(({d}) AS HUGEINT)"
+    d_ = f"CAST(({d}) AS HUGEINT)"
+    pn = f"(CASE WHEN {d_} < 0 THEN -CAST(({n}) AS HUGEINT) ELSE CAST(({n}) AS HUGEINT) END)"
+    pd = f"abs({d_})"
     return (f"CAST(CASE WHEN {d_} = 0 THEN NULL ELSE "
-            f"({n_} - ((({n_} % {d_}) + {d_}) % {d_})) // {d_} END AS BIGINT)")
+            f"({pn} - ((({pn} % {pd}) + {pd}) % {pd})) // {pd} END AS BIGINT)")
 
 
 def items(col: str) -> str:
