@@ -56,3 +56,38 @@ def test_sum_exact_matches_decimal_sum(spark):
     df = spark.createDataFrame([(v,) for v in values], "v decimal(12,2)")
     total = df.agg(sum_exact("v", 2).alias("s")).first().s
     assert total == sum(v for v in values if v is not None)
+
+
+def _words(text: str) -> list[str]:
+    out, cur = [], ""
+    for ch in text:
+        if ch.isalpha():
+            cur += ch
+        elif cur:
+            out.append(cur)
+            cur = ""
+    return out + ([cur] if cur else [])
+
+
+def test_text_helpers_match_python(spark):
+    from ledgerloom.functions import list_items, skill_set, whole_word_any
+    rng = random.Random(5)
+    pieces = ["kill", "Kill", "KILL", "skill", "killer", "violence", "violent", "é", "ß", "x", " ", ",",
+              ".", "-", "1", "  ", "Sql", " python ", "excel"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 8))) for _ in range(2000)]
+    texts += ["", None, "a, b,", " , ,", "killé", "ékill", "kill1", "1kill"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    rows = df.select("s", list_items("s").alias("items"), skill_set("s").alias("skills"),
+                     whole_word_any("s", ["kill", "violence"]).alias("hit")).collect()
+    for r in rows:
+        t = r.s
+        want_items = [] if not t else [p.strip(" ") for p in t.split(",")]
+        assert r["items"] == want_items, t
+        want_skills = []
+        for p in (t or "").split(","):
+            p = p.strip(" ").lower()
+            if p and p not in want_skills:
+                want_skills.append(p)
+        assert r.skills == ([] if t is None else want_skills), t
+        want_hit = None if t is None else any(w.lower() in ("kill", "violence") for w in _words(t))
+        assert r.hit == want_hit, t
