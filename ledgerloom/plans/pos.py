@@ -221,8 +221,13 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_pos_sales_job(spark: SparkSession, root: str) -> DataFrame:
-    """Stage deduplicated till lines into the replaced table ``pos.sales_lines``."""
-    return replace_table(stage_lines(read_table(spark, root, "pos_sales")), "pos", "sales_lines")
+    """Stage deduplicated till lines into the replaced table ``pos.sales_lines``.
+
+    The table is partitioned by ``sale_date``, so dashboard slices by day or
+    month read only their folders.
+    """
+    return replace_table(stage_lines(read_table(spark, root, "pos_sales")), "pos", "sales_lines",
+                         partition_by=["sale_date"])
 
 
 def pos_kpis_job(spark: SparkSession, root: str) -> DataFrame:

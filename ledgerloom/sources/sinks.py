@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -74,40 +74,57 @@ def create_tables(spark: SparkSession, namespace: str, schemas: Mapping[str, "St
     return paths
 
 
-def _write_version(df: DataFrame, namespace: str, table: str, root: str) -> str:
+def _write_version(df: DataFrame, namespace: str, table: str, root: str,
+                   partition_by: Sequence[str] = ()) -> str:
     path = f"{root}/warehouse/{namespace}.db/{_check_name(table)}/v-{_version()}"
-    df.write.parquet(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
     return path
 
 
-def _point(spark: SparkSession, namespace: str, table: str, path: str) -> None:
+def _point(spark: SparkSession, namespace: str, table: str, path: str,
+           schema: StructType | None = None, partition_by: Sequence[str] = ()) -> None:
     full = f"`{namespace}`.`{table}`"
     spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
+    if not partition_by:
+        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
+        return
+    fields = sorted(schema.fields, key=lambda f: f.name in partition_by)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    parts = ", ".join(f"`{_check_name(c)}`" for c in partition_by)
+    spark.sql(f"CREATE TABLE {full} ({cols}) USING parquet PARTITIONED BY ({parts}) "
+              f"LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
 
 
 def replace_tables(spark: SparkSession, namespace: str, tables: Mapping[str, DataFrame],
-                   root: str | None = None) -> dict[str, str]:
+                   root: str | None = None,
+                   partition_by: Mapping[str, Sequence[str]] | None = None) -> dict[str, str]:
     """Replace several catalog tables as one load.
 
     All new versions are written first; only when every write has succeeded
     are the tables pointed at them. A value that fails a write therefore
     leaves all earlier tables in place, and a rerun replaces rather than
-    appends. Returns the new location of each table.
+    appends. ``partition_by`` maps a table to the columns its files are
+    partitioned on, so that filters on them prune folders. Returns the new
+    location of each table.
     """
     base = _root(spark, root)
+    parts = partition_by or {}
     create_namespace(spark, namespace, base)
-    paths = {t: _write_version(df, namespace, t, base) for t, df in tables.items()}
+    paths = {t: _write_version(df, namespace, t, base, parts.get(t, ())) for t, df in tables.items()}
     for t, path in paths.items():
-        _point(spark, namespace, t, path)
+        _point(spark, namespace, t, path, tables[t].schema, parts.get(t, ()))
     return paths
 
 
-def replace_table(df: DataFrame, namespace: str, table: str, root: str | None = None) -> DataFrame:
-    """Replace one catalog table with ``df`` and return the table."""
+def replace_table(df: DataFrame, namespace: str, table: str, root: str | None = None,
+                  partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace one catalog table with ``df`` and return the table, columns in ``df``'s order."""
     spark = df.sparkSession
-    replace_tables(spark, namespace, {table: df}, root)
-    return spark.table(f"`{namespace}`.`{table}`")
+    replace_tables(spark, namespace, {table: df}, root,
+                   {table: list(partition_by)} if partition_by else None)
+    return spark.table(f"`{namespace}`.`{table}`").select(*df.columns)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -103,3 +103,15 @@ def test_star_schema_from_csv_exports(spark, sf001):
         loaded = spark.table(f"gold_csv.{t}")
         assert counts[t] == original.count()
         assert loaded.exceptAll(original).count() == 0 and original.exceptAll(loaded).count() == 0
+
+
+def test_partitioned_table_prunes_and_keeps_column_order(spark, sf001):
+    from ledgerloom.plans import pos
+    staged = pos.stage_pos_sales_job(spark, sf001)
+    assert staged.columns[-3:] == ["sale_date", "sale_hour", "sales"]
+    assert staged.count() == read_table(spark, sf001, "pos_sales").select("line_id").distinct().count()
+    day = staged.select(F.min("sale_date")).first()[0]
+    plan = staged.where(F.col("sale_date") == F.lit(day))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(sale_date" in plan
+    again = pos.stage_pos_sales_job(spark, sf001)
+    assert again.count() == staged.count()
