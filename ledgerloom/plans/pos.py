@@ -224,10 +224,14 @@ def stage_pos_sales_job(spark: SparkSession, root: str) -> DataFrame:
     """Stage deduplicated till lines into the replaced table ``pos.sales_lines``.
 
     The table is partitioned by ``sale_date``, so dashboard slices by day or
-    month read only their folders.
+    month read only their folders. Lines are first range-partitioned on
+    (sale_date, line_id): each task then writes a contiguous run of days, so
+    the file count stays near tasks plus days, and a busy day still spreads
+    over several tasks.
     """
-    return replace_table(stage_lines(read_table(spark, root, "pos_sales")), "pos", "sales_lines",
-                         partition_by=["sale_date"])
+    lines = stage_lines(read_table(spark, root, "pos_sales"))
+    ordered = lines.repartitionByRange(F.col("sale_date"), F.col("line_id"))
+    return replace_table(ordered, "pos", "sales_lines", partition_by=["sale_date"])
 
 
 def pos_kpis_job(spark: SparkSession, root: str) -> DataFrame:
