@@ -45,10 +45,11 @@ def build_session(app_name: str = "ledgerloom", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for staged tables and checkpoints.
 
-    Staged tables and stream checkpoints live under it so that every executor
-    can read them and they survive the loss of any one machine.
+    It is the folder that ``spark.checkpoint.dir`` names. A session without that
+    setting uses a folder beside the tables of its warehouse, which every
+    executor can reach as well.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -56,7 +57,11 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before staging tables")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return path.rstrip("/")
+
+
+def use_checkpoints(spark: SparkSession) -> None:
+    """Make ``checkpoint()`` usable, in :func:`shared_dir` unless the session has a folder."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
