@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Parts that the rows of one key are dealt to.
@@ -20,3 +20,19 @@ def spread_join(many: DataFrame, few: DataFrame, key: str, how: str = "left",
     dealt = many.withColumn("_deal", (F.monotonically_increasing_id() % spread).cast("int"))
     copies = few.withColumn("_deal", F.explode(F.array(*map(F.lit, range(spread)))))
     return dealt.join(copies, [key, "_deal"], how).drop("_deal")
+
+
+def row_name(key: str, text: str = "text") -> Column:
+    """Tells rows apart by key and text; rows equal in both share a name."""
+    return F.concat_ws("-", F.col(key).cast("string"), F.xxhash64(text))
+
+
+def where_settled(df: DataFrame, condition: str) -> DataFrame:
+    """Keep the rows where a computed boolean column holds.
+
+    A plain filter would move below the projection that computes the column and
+    take a copy of all its expressions along. A condition that depends on the row's
+    position stays where it is, and every row has a position of at least 0.
+    """
+    return df.withColumn("_kept", F.col(condition) & (F.monotonically_increasing_id() >= 0)
+                         ).where("_kept").drop("_kept")
