@@ -36,3 +36,15 @@ def where_settled(df: DataFrame, condition: str) -> DataFrame:
     """
     return df.withColumn("_kept", F.col(condition) & (F.monotonically_increasing_id() >= 0)
                          ).where("_kept").drop("_kept")
+
+
+def join_counted(many: DataFrame, few: DataFrame, key: str, rows: int) -> DataFrame:
+    """Inner join of ``many`` with a long table ``few`` that has each key once, and its count ``n``.
+
+    At most 10,000 keys can have more than a ten-thousandth of the ``rows`` of
+    ``many``. They are sent to every task, and only the other keys are shuffled.
+    """
+    hot = F.col("n") > max(100, rows // 10_000)
+    frequent = F.broadcast(few.where(hot).drop("n"))
+    rare = many.join(frequent.select(key), key, "left_anti").join(few.where(~hot).drop("n"), key)
+    return many.join(frequent, key).unionByName(rare)

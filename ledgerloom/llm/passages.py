@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.frames import spread_join
+from ledgerloom.llm.frames import join_counted, spread_join
 from ledgerloom.llm.wordhash import inside, mix, slices, window_hashes, word_hashes
 from ledgerloom.sources.sinks import stage
 from ledgerloom.sources.tables import table_path
@@ -86,40 +86,55 @@ def _extended(stretch: int, size: int, least: int):
     return run
 
 
+def _several(rows: DataFrame, by: str) -> DataFrame:
+    """Values of ``by`` that more than one text has, with their lowest and highest key."""
+    return rows.groupBy(by).agg(F.min("key").alias("lowest"), F.max("key").alias("highest"),
+                                F.count(F.lit(1)).alias("n")).where("lowest != highest")
+
+
 def repeated_passages(df: DataFrame, least: int = 51, key: str = "doc_id",
                       text: str = "text") -> DataFrame:
     """Find the stretches of ``least`` or more words that other documents also have.
 
     Returns ``key``, ``first_word`` (from 0), ``n_words`` and ``other``, the smallest
     key of another document with the start of the stretch. Overlapping passages are
-    joined into one stretch. Words end at ASCII white space and compare exactly.
-    Rows with the same key are one document; rows with a NULL key or text are left
-    out, and shorter texts have no passages.
+    joined into one stretch, and a document that has an exact copy is one stretch as
+    a whole. Words end at ASCII white space and compare exactly. Rows with a NULL key
+    or text are left out, and shorter texts have no passages.
     """
     stretch = least // 2 + 1
     size = least - stretch + 1
     kind = df.schema[key].dataType.simpleString()
-    docs = df.select(F.col(key).alias("key"), F.col(text).alias("text")).where(
-        "key IS NOT NULL AND text IS NOT NULL")
-    several = lambda rows, by: rows.groupBy(by).agg(F.min("key").alias("lowest"), F.max("key").alias("highest")
-                                                    ).where("lowest != highest")
-
-    suffixes = docs.mapInArrow(_suffixes(stretch, size), f"suffix long, key {kind}")
-    matched = spread_join(suffixes, several(suffixes, "suffix").select("suffix"), "suffix", "inner")
-    by_doc = matched.groupBy("key").agg(F.collect_set("suffix").alias("matched"))
-    passages = stage(docs.join(by_doc, "key").mapInArrow(
+    texts = df.select(F.col(key).alias("key"), F.col(text).alias("text")).where(
+        "key IS NOT NULL AND text IS NOT NULL").withColumn("print", F.md5("text"))
+    # Copies of a text share its print and are searched once, under their smallest key.
+    docs = stage(texts.select("key", "print", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("n_words")), "texts")
+    groups = docs.groupBy("print").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    copied = groups.where("first != last")
+
+    suffixes = stage(texts.select("text", F.xxhash64("print").alias("key")).mapInArrow(
+        _suffixes(stretch, size), "suffix long, key long"), "suffixes")
+    matched = join_counted(suffixes, _several(suffixes, "suffix").select("suffix", "n"), "suffix", suffixes.count())
+    by_text = matched.groupBy("key").agg(F.collect_set("suffix").alias("matched"))
+    searched = groups.select(F.xxhash64("print").alias("key"), "first").join(by_text, "key").select(
+        F.col("first").alias("key"), "matched")
+    passages = stage(texts.select("key", "text").join(searched, "key").mapInArrow(
         _extended(stretch, size, least), f"passage long, key {kind}, start int"), "passages")
 
-    found = spread_join(passages, several(passages, "passage"), "passage", "inner").select(
+    found = join_counted(passages, _several(passages, "passage"), "passage", passages.count()).select(
         "key", "start", F.when(F.col("lowest") != F.col("key"), F.col("lowest"))
         .otherwise(F.col("highest")).alias("other"))
     order = Window.partitionBy("key").orderBy("start")
     apart = F.col("start") > F.coalesce(F.lag("start").over(order), F.lit(-least - 1)) + least
     runs = found.withColumn("_new", apart.cast("int")).withColumn("_run", F.sum("_new").over(order))
-    return runs.groupBy("key", "_run").agg(
+    parts = runs.groupBy("key", "_run").agg(
         F.min("start").alias("first_word"), (F.max("start") - F.min("start") + least).alias("n_words"),
-        F.min_by("other", F.struct("start", "other")).alias("other")
-    ).select(F.col("key").alias(key), "first_word", "n_words", "other")
+        F.min_by("other", F.struct("start", "other")).alias("other")).drop("_run")
+    whole = spread_join(docs.where(F.col("n_words") >= least), copied, "print", "inner").select(
+        "key", F.lit(0).alias("first_word"), "n_words",
+        F.when(F.col("first") != F.col("key"), F.col("first")).otherwise(F.col("last")).alias("other"))
+    parts = parts.join(copied.select(F.col("first").alias("key")), "key", "left_anti")
+    return whole.unionByName(parts).withColumnRenamed("key", key)
 
 
 def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
