@@ -182,8 +182,8 @@ def price_per_gram(i: DataFrame, min_grams: int = 100) -> DataFrame:
     The ratio is exact and rounded once, half-up, to 2 places.
     """
     rows = i.where(F.col("weightInGms") >= min_grams)
-    paise = F.col("discountedSellingPrice") * 100
-    ppg = scaled_decimal(half_up_units(paise, F.col("weightInGms") * 100, 2), 2)
+    paise, grams = (F.col(c).cast("bigint") * 100 for c in ("discountedSellingPrice", "weightInGms"))
+    ppg = scaled_decimal(half_up_units(paise, grams, 2), 2)
     return (rows.select("name", "discountedSellingPrice", "weightInGms",
                         ppg.cast("decimal(12,2)").alias("price_per_gram"))
             .distinct().orderBy("price_per_gram"))

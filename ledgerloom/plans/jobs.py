@@ -91,11 +91,9 @@ FROM (SELECT role, annual_salary, unnest({_SKILLS_SQL}) AS skill FROM job_postin
 def high_value_skills(j: DataFrame) -> DataFrame:
     """Skills at or above the mean skill in both demand and pay (NULL pay never qualifies)."""
     skills = salary_by_skill(j)
-    everything = Window.partitionBy()
-    flagged = skills.withColumns({"_p": F.avg("postings").over(everything),
-                                  "_s": F.avg("avg_salary").over(everything)})
-    return (flagged.where((F.col("postings") >= F.col("_p")) & (F.col("avg_salary") >= F.col("_s")))
-            .select("skill", "postings", "avg_salary"))
+    mean = lambda c: skills.agg(F.avg(c)).scalar()
+    return skills.where((F.col("postings") >= mean("postings")) & (F.col("avg_salary") >= mean("avg_salary"))
+                        ).select("skill", "postings", "avg_salary")
 
 
 HIGH_VALUE_SKILLS_SQL = f"""

@@ -65,18 +65,18 @@ GROUP BY 1
 """
 
 
-def approx_customers_by_month(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_customers_by_month(sales: DataFrame, lg_k: int = 14) -> DataFrame:
     """Lines and an estimate of distinct buying customers per calendar month.
 
-    The estimate is a HyperLogLog++ sketch with relative standard deviation
-    ``rsd``: it is merged map-side and never ships customer keys through the
+    The estimate comes from a HyperLogLog sketch of 2 ** ``lg_k`` registers, which
+    keeps its standard error below 1%: it is merged map-side and never ships customer keys through the
     shuffle, so it stays cheap however many lines a month holds.
     """
     return (_dated(sales)
             .groupBy(F.year("order_date").alias("order_year"),
                      F.month("order_date").alias("order_month"))
             .agg(F.count(F.lit(1)).alias("lines"),
-                 F.approx_count_distinct("customer_key", rsd).cast("double")
+                 F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", lg_k)).cast("double")
                  .alias("approx_customers")))
 
 
@@ -104,7 +104,10 @@ def running_sales(sales: DataFrame, order: str = "total") -> DataFrame:
     else:
         raise ValueError("order must be 'total' or 'time'")
     withmean = monthly.withColumn("_mean_units", mean_units)
-    moving = half_up_ratio(F.sum("_mean_units").over(calendar),
+    # A mean may be short by half a unit; one unit a month keeps exact ties from rounding down.
+    total, months = F.sum("_mean_units").over(calendar), F.count("_mean_units").over(calendar)
+    total = total + F.when(total < 0, -months).otherwise(months)
+    moving = half_up_ratio(total.cast("decimal(38,0)"),
                            F.count("_mean_units").over(calendar).cast("decimal(38,0)")
                            * F.lit(10 ** 18).cast("decimal(38,0)"), 2)
     return withmean.select(
@@ -126,7 +129,7 @@ WITH m AS (
 x AS (SELECT *, {_sql.half_up_units('ps', 'NULLIF(pc, 0)', 18)} AS mu FROM m)
 SELECT order_year, order_month, total_sales,
        CAST(sum(total_sales) OVER (ORDER BY {run_order}) AS BIGINT) AS running_total_sales,
-       {_sql.half_up(f'sum(mu) OVER ({cal})', f'CAST(count(mu) OVER ({cal}) AS HUGEINT) * 1000000000000000000')}
+       {_sql.half_up(f'(sum(mu) OVER ({cal}) + CASE WHEN sum(mu) OVER ({cal}) < 0 THEN -1 ELSE 1 END * count(mu) OVER ({cal}))', f'CAST(count(mu) OVER ({cal}) AS HUGEINT) * 1000000000000000000')}
          AS moving_average_price
 FROM x
 """

@@ -48,7 +48,11 @@ def _event_time():
                             F.second(s), F.lit("UTC"))
 
 
-def hourly_store_sales(lines: DataFrame, lateness: str = "10 days") -> DataFrame:
+#: Ten days, and a second because a line exactly at the limit would count as late.
+LATENESS = "10 days 1 second"
+
+
+def hourly_store_sales(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Per store and hour of ``sold_at``: distinct lines, quantity and sales, over a stream.
 
     Works on a streaming DataFrame (with a watermark ``lateness`` behind the
@@ -77,7 +81,7 @@ def _write_batch(sink: str):
 
 
 def start_hourly_sales_stream(spark: SparkSession, source: str, checkpoint: str, sink: str,
-                              lateness: str = "10 days", available_now: bool = False,
+                              lateness: str = LATENESS, available_now: bool = False,
                               processing_time: str | None = None,
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream from Parquet till files arriving under ``source``.
