@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, NumericType
 
 from ledgerloom.functions._cols import col
 from ledgerloom.functions.dates import parse_month_day_year
@@ -107,12 +107,26 @@ def fill_from_peers(df: DataFrame, key: str, column: str) -> DataFrame:
                            else F.col(c) for c in df.columns])
 
 
-def drop_if_all_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Delete rows where every one of ``cols`` is NULL."""
+def _after_checks(keep: Column, checked: Sequence[str]) -> Column:
+    """``keep``, but only once the values of ``checked`` have been computed.
+
+    Spark would otherwise skip a failing check in a row that the filter deletes. No
+    hash is below the smallest integer, so the first branch only asks for the values.
+    """
+    if not checked:
+        return keep
+    return F.when(F.xxhash64(*checked) < F.lit(-2 ** 63), F.lit(False)).otherwise(keep)
+
+
+def drop_if_all_null(df: DataFrame, cols: Sequence[str], checked: Sequence[str] = ()) -> DataFrame:
+    """Delete rows where every one of ``cols`` is NULL.
+
+    Checks behind the columns in ``checked`` also fail on rows that are deleted.
+    """
     keep = None
     for c in cols:
         keep = F.col(c).isNotNull() if keep is None else keep | F.col(c).isNotNull()
-    return df.where(keep)
+    return df.where(_after_checks(keep, checked))
 
 
 def reshape_columns(df: DataFrame, add: Mapping[str, Column] | None = None,
@@ -144,20 +158,27 @@ def conform_schema(df: DataFrame, types: Mapping[str, "str | DataType"],
     """Cast columns to declared types and enforce lengths and NOT NULL.
 
     A value that does not fit its type (for example a price too large for
-    ``decimal(8,2)``) fails the job, whatever the session's ANSI setting.
+    ``decimal(8,2)``) fails the job, whatever the session's ANSI setting, and so does
+    a number that the cast would change, such as 3.7 for an ``int``.
     """
-    casts = {}
+    casts, given = {}, {f.name: f.dataType for f in df.schema}
     for c, t in types.items():
         # try_cast returns NULL on overflow; a non-NULL input that turns NULL is an error.
         casted = F.col(c).try_cast(t)
-        casts[c] = F.when(F.col(c).isNotNull() & casted.isNull(), F.raise_error(
+        fits = casted.isNotNull()
+        if isinstance(given[c], NumericType) and df.select(casted).schema[0].dataType.typeName() != "string":
+            fits = fits & (casted == F.col(c))
+        casts[c] = F.when(F.col(c).isNotNull() & ~fits, F.raise_error(
             F.lit(f"value does not fit the declared type of column {c}"))).otherwise(casted)
     return enforce(df.withColumns(casts), max_lengths, not_null)
 
 
-def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
-    """Delete rows where ``predicate`` is true; rows where it is NULL stay."""
-    return df.where(~F.coalesce(predicate, F.lit(False)))
+def delete_where(df: DataFrame, predicate: Column, checked: Sequence[str] = ()) -> DataFrame:
+    """Delete rows where ``predicate`` is true; rows where it is NULL stay.
+
+    Checks behind the columns in ``checked`` also fail on rows that are deleted.
+    """
+    return df.where(_after_checks(~F.coalesce(predicate, F.lit(False)), checked))
 
 
 def rescale(df: DataFrame, cols: Iterable[str], divisor: int = 100) -> DataFrame:

@@ -54,10 +54,11 @@ def clean_inventory(raw: DataFrame, drop_ids: Sequence[int] = (), drop_zero_pric
         raise ValueError("drop_ids needs the key")
     df = add_surrogate_key(raw, "sku_id", ["load_order"]) if with_key else raw
     df = cln.conform_schema(df, DECLARED_TYPES, DECLARED_LENGTHS, not_null=["name"])
+    checked = list(dict.fromkeys([*DECLARED_TYPES, *DECLARED_LENGTHS, "name"]))
     if drop_ids:
-        df = cln.delete_where(df, F.col("sku_id").isin(list(drop_ids)))
+        df = cln.delete_where(df, F.col("sku_id").isin(list(drop_ids)), checked)
     if drop_zero_price:
-        df = cln.delete_where(df, (F.col("mrp") == 0) | (F.col("discountedSellingPrice") == 0))
+        df = cln.delete_where(df, (F.col("mrp") == 0) | (F.col("discountedSellingPrice") == 0), checked)
     df = cln.rescale(df, PRICES, 100)
     return df.select(*[c for c in CLEAN_COLUMNS if with_key or c != "sku_id"])
 

@@ -52,7 +52,8 @@ def prepare_layoffs(raw: DataFrame, through: int = 7) -> DataFrame:
     return df.select(*COLUMNS)
 
 
-def clean_layoffs(raw: DataFrame, dedupe_last: bool = False) -> DataFrame:
+def clean_layoffs(raw: DataFrame, dedupe_last: bool = False,
+                  check_deleted: bool = False) -> DataFrame:
     """Clean the raw layoff export.
 
     In order: (1) keep one of each group of fully equal rows, (2) trim
@@ -62,13 +63,15 @@ def clean_layoffs(raw: DataFrame, dedupe_last: bool = False) -> DataFrame:
     NULL, (7) fill a NULL industry with the smallest industry of the same
     company, (8) delete rows with neither a headcount nor a fraction. With
     ``dedupe_last`` the deduplication runs after step 8 instead, so rows that
-    only become equal through cleaning collapse too.
+    only become equal through cleaning collapse too. With ``check_deleted`` a bad
+    date also fails the job in a row that step 8 deletes, which reads every date.
     """
+    checked = ["date"] if check_deleted else []
     if dedupe_last:
         df = cln.fill_from_peers(standardize(raw), "company", "industry")
-        df = cln.drop_if_all_null(df, MEASURES)
+        df = cln.drop_if_all_null(df, MEASURES, checked)
         return cln.drop_duplicates(df).select(*COLUMNS)
-    return cln.drop_if_all_null(prepare_layoffs(raw, 7), MEASURES)
+    return cln.drop_if_all_null(prepare_layoffs(raw, 7), MEASURES, checked)
 
 
 def _steps_sql(dedupe: bool) -> str:
@@ -313,11 +316,12 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_layoffs_job(spark: SparkSession, root: str) -> DataFrame:
     """Clean the raw export and write the rows to a new staging table."""
-    return stage(clean_layoffs(_raw(spark, root)), "layoffs_clean")
+    return stage(clean_layoffs(_raw(spark, root), check_deleted=True), "layoffs_clean")
 
 
 def clean_layoffs_dedupe_last_job(spark: SparkSession, root: str) -> DataFrame:
-    return stage(clean_layoffs(_raw(spark, root), dedupe_last=True), "layoffs_clean_dedupe_last")
+    return stage(clean_layoffs(_raw(spark, root), dedupe_last=True, check_deleted=True),
+                 "layoffs_clean_dedupe_last")
 
 
 def duplicate_layoff_rows_job(spark: SparkSession, root: str) -> DataFrame:
