@@ -380,6 +380,33 @@ def _titles(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "titles")
 
 
+def catalog_trend(t: DataFrame) -> DataFrame:
+    """Titles added per year and type, and how many of the type the catalog then holds.
+
+    Titles without a date form a row of year NULL and count in no size.
+    """
+    added = t.groupBy(F.year(parse_long_date("date_added")).alias("year"), "type").agg(
+        F.count(F.lit(1)).alias("titles_added"))
+    dated = F.when(F.col("year").isNotNull(), F.col("titles_added"))
+    so_far = F.sum(dated).over(Window.partitionBy("type").orderBy("year"))
+    return added.withColumn("catalog_size", F.when(F.col("year").isNotNull(), so_far))
+
+
+CATALOG_TREND_SQL = f"""
+WITH a AS (SELECT CAST(year({_sql.long_date('date_added')}) AS INTEGER) AS year, type,
+                  count(*) AS titles_added FROM titles GROUP BY 1, 2)
+SELECT year, type, titles_added, CASE WHEN year IS NOT NULL THEN
+  (SELECT CAST(sum(b.titles_added) AS BIGINT) FROM a b
+   WHERE b.type IS NOT DISTINCT FROM a.type AND b.year <= a.year) END AS catalog_size
+FROM a
+"""
+
+
+def catalog_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Growth of the catalog per year and type."""
+    return catalog_trend(_titles(spark, root))
+
+
 def count_by_type_job(spark: SparkSession, root: str) -> DataFrame:
     return count_by_type(_titles(spark, root))
 

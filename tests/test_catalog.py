@@ -8,6 +8,7 @@ from ledgerloom.plans import catalog as c
 from tests.sqlcheck import assert_same, duck
 
 CASES = [
+    (c.catalog_trend_job, c.CATALOG_TREND_SQL),
     (c.count_by_type_job, c.COUNT_BY_TYPE_SQL),
     (c.most_common_rating_job, c.MOST_COMMON_RATING_SQL),
     (c.released_in_year_job, c.RELEASED_IN_YEAR_SQL),
