@@ -58,21 +58,27 @@ def roots(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``id``, ``parent``, ``root`` and ``depth`` of every node, by pointer jumping.
 
     Each round doubles the distance that a pointer spans, so that a chain of n
-    replies takes log2(n) rounds.
+    replies takes log2(n) rounds. A pointer that has reached its root takes no part
+    in later rounds, and neither does one that no pointer can meet any more: who is
+    met in one round was met in the round before.
     """
     use_checkpoints(nodes.sparkSession)
-    jump = spread_join(nodes.select("id"), links, "id").select(
-        "id", "parent", F.coalesce("parent", "id").alias("root"),
-        F.col("parent").isNotNull().cast("int").alias("depth")).checkpoint()
-    while True:
-        # Only pointers to a node that points on itself can move.
-        ahead = jump.where("depth > 0").select(F.col("id").alias("root"), F.col("root").alias("_root"),
-                                               F.col("depth").alias("_depth"))
-        moved = spread_join(jump, ahead, "root")
-        if moved.where("_root IS NOT NULL").isEmpty():
-            return jump
-        jump = moved.select("id", "parent", F.coalesce("_root", "root").alias("root"),
-                            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth")).checkpoint()
+    moving = pointers = links.select("id", "parent", F.col("parent").alias("root"), F.lit(1).alias("depth"),
+                                     F.lit(False).alias("there")).checkpoint()
+    arrived = moving.where("there")
+    while not moving.isEmpty():
+        met = pointers.join(moving.select(F.col("root").alias("id")).distinct(), "id", "left_semi").checkpoint()
+        ahead = met.select(F.col("id").alias("root"), F.col("root").alias("_root"), F.col("depth").alias("_depth"),
+                           F.col("there").alias("_there"))
+        # A node without a pointer is a root.
+        moved = spread_join(moving.drop("there"), ahead, "root").select(
+            "id", "parent", F.coalesce("_root", "root").alias("root"),
+            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
+            F.coalesce("_there", F.lit(True)).alias("there")).checkpoint()
+        pointers = met.where("there").unionByName(moved)
+        arrived, moving = arrived.unionByName(moved.where("there")), moved.where("NOT there")
+    return spread_join(nodes.select("id"), arrived, "id").select(
+        "id", "parent", F.coalesce("root", "id").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"))
 
 
 def conversations(df: DataFrame, message: str, sent: str, text: str = "text",

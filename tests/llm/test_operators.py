@@ -168,6 +168,18 @@ def test_quotations_become_conversations(spark):
         ("c", "a", "b", 2, 3, "Fine"), ("d", "d", None, 0, 1, "Thanks"), ("e", "e", None, 0, 1, None)]
 
 
+def test_reply_chains_of_any_length(spark):
+    rng = random.Random(3)
+    parent = {i: i - 1 if i % 40 else None for i in range(120)} | {i: rng.randrange(i) for i in range(120, 200)} | {200: None}
+    want = {}
+    for i, p in parent.items():
+        want[i] = (p, i, 0) if p is None else (p, want[p][1], want[p][2] + 1)
+    nodes = spark.createDataFrame([(i,) for i in parent], "id long")
+    links = spark.createDataFrame([(i, p) for i, p in parent.items() if p is not None], "id long, parent long")
+    assert {r.id: (r.parent, r.root, r.depth) for r in quotes.roots(nodes, links).collect()} == want
+    assert {r.root for r in quotes.roots(nodes, links.limit(0)).collect()} == set(parent)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
