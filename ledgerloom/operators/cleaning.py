@@ -91,7 +91,8 @@ def blank_to_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in cols})
 
 
-def fill_from_peers(df: DataFrame, key: str, column: str) -> DataFrame:
+def fill_from_peers(df: DataFrame, key: str, column: str,
+                    peers: DataFrame | None = None) -> DataFrame:
     """Fill NULLs in ``column`` from another row with the same ``key``.
 
     The donor is the smallest non-NULL value among rows with the same
@@ -99,8 +100,10 @@ def fill_from_peers(df: DataFrame, key: str, column: str) -> DataFrame:
     or with a NULL key, keep NULL; the row count never changes. Donors are
     reduced to one row per key before the join, and adaptive execution
     splits the join partition of a key that holds a large share of rows.
+    ``peers`` gives the rows to take donors from, if not ``df`` itself: the rows
+    before deduplication have the same donors and need not be deduplicated again.
     """
-    donors = (df.where(F.col(key).isNotNull() & F.col(column).isNotNull())
+    donors = ((df if peers is None else peers).where(F.col(key).isNotNull() & F.col(column).isNotNull())
               .groupBy(key).agg(F.min(column).alias("_donor")))
     filled = df.join(donors, key, "left")
     return filled.select(*[F.coalesce(F.col(c), F.col("_donor")).alias(c) if c == column

@@ -48,7 +48,7 @@ def prepare_layoffs(raw: DataFrame, through: int = 7) -> DataFrame:
     if through >= 6:
         df = standardize(df)
     if through >= 7:
-        df = cln.fill_from_peers(df, "company", "industry")
+        df = cln.fill_from_peers(df, "company", "industry", peers=standardize(raw))
     return df.select(*COLUMNS)
 
 
