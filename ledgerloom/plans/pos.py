@@ -216,8 +216,14 @@ POS_SLICED_KPIS_SQL = _kpi_sql("WHERE month(sold_at) IN (3, 4) AND store_locatio
 
 # --------------------------------------------------------------------------- jobs
 
-def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return dedupe_lines(read_table(spark, root, "pos_sales"))
+def _lines(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The deduplicated lines, or only the named columns of them.
+
+    Copies are equal in every column, so with few columns ``distinct`` finds them by
+    hashing, where carrying text columns along a key would sort all lines.
+    """
+    lines = read_table(spark, root, "pos_sales")
+    return lines.select("line_id", *columns).distinct() if columns else dedupe_lines(lines)
 
 
 def stage_pos_sales_job(spark: SparkSession, root: str) -> DataFrame:
@@ -243,19 +249,19 @@ def quantity_by_hour_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_mix_job(spark: SparkSession, root: str) -> DataFrame:
-    return category_mix(_lines(spark, root))
+    return category_mix(_lines(spark, root, "product_category", "quantity", "unit_price"))
 
 
 def size_mix_job(spark: SparkSession, root: str) -> DataFrame:
-    return size_mix(_lines(spark, root))
+    return size_mix(_lines(spark, root, "size"))
 
 
 def top_pos_products_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_products(_lines(spark, root), 5)
+    return top_products(_lines(spark, root, "product_name", "quantity", "unit_price"), 5)
 
 
 def store_performance_job(spark: SparkSession, root: str) -> DataFrame:
-    return store_performance(_lines(spark, root))
+    return store_performance(_lines(spark, root, "store_location", "transaction_id", "quantity", "unit_price"))
 
 
 def orders_by_weekday_job(spark: SparkSession, root: str) -> DataFrame:
