@@ -10,6 +10,7 @@ counts distinct transactions (one transaction is one customer visit).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -197,21 +198,24 @@ ORDERS_BY_MONTH_SQL = _period_sql("month")
 
 
 def sliced_kpis(p: DataFrame, months: Sequence[int] = (), weekdays: Sequence[int] = (),
-                stores: Sequence[str] = (), categories: Sequence[str] = ()) -> DataFrame:
+                stores: Sequence[str] = (), categories: Sequence[str] = (),
+                days: Sequence[date] = ()) -> DataFrame:
     """The headline figures under dashboard slicers; an empty list means all.
 
-    Store and category filters reach the Parquet scan; months and weekdays
-    are taken from ``sold_at``. Lines are deduplicated after filtering, which
+    Store and category filters reach the Parquet scan; months, weekdays and
+    calendar days are taken from ``sold_at``. Lines are deduplicated after filtering, which
     is safe because copies pass or fail together.
     """
-    derived = {"month": F.month("sold_at"), "weekday": F.dayofweek("sold_at")}
+    derived = {"month": F.month("sold_at"), "weekday": F.dayofweek("sold_at"),
+               "day": F.to_date("sold_at")}
     sliced = apply_slicers(p, {"month": months, "weekday": weekdays, "store_location": stores,
-                               "product_category": categories}, derived)
+                               "product_category": categories, "day": days}, derived)
     return kpis(dedupe_lines(sliced))
 
 
 POS_SLICED_KPIS_SQL = _kpi_sql("WHERE month(sold_at) IN (3, 4) AND store_location IN ('Harbor Point') "
                                "AND product_category IN ('Coffee', 'Tea')")
+POS_WEEKEND_KPIS_SQL = _kpi_sql("WHERE CAST(sold_at AS DATE) IN (DATE '2023-03-04', DATE '2023-03-05')")
 
 
 # --------------------------------------------------------------------------- jobs
@@ -276,6 +280,11 @@ def orders_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     return orders_by_period(_lines(spark, root), "month")
 
 
+def pos_weekend_kpis_job(spark: SparkSession, root: str) -> DataFrame:
+    """The headline figures of the first weekend in March 2023."""
+    return sliced_kpis(read_table(spark, root, "pos_sales"), days=(date(2023, 3, 4), date(2023, 3, 5)))
+
+
 def pos_sliced_kpis_job(spark: SparkSession, root: str) -> DataFrame:
     return sliced_kpis(read_table(spark, root, "pos_sales"), months=(3, 4),
                        stores=("Harbor Point",), categories=("Coffee", "Tea"))

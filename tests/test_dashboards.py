@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from ledgerloom.plans import jobs, pos, retail
@@ -25,6 +27,7 @@ CASES = [
     (pos.orders_by_period_job, pos.ORDERS_BY_PERIOD_SQL),
     (pos.orders_by_month_job, pos.ORDERS_BY_MONTH_SQL),
     (pos.pos_sliced_kpis_job, pos.POS_SLICED_KPIS_SQL),
+    (pos.pos_weekend_kpis_job, pos.POS_WEEKEND_KPIS_SQL),
     (retail.sales_by_product_job, retail.SALES_BY_PRODUCT_SQL),
     (retail.technology_sales_by_product_job, retail.TECHNOLOGY_SALES_BY_PRODUCT_SQL),
     (retail.retail_sales_by_year_job, retail.RETAIL_SALES_BY_YEAR_SQL),
@@ -53,3 +56,13 @@ def test_weekday_and_month_slicers(spark, sf001):
 def test_empty_slice_gives_null_averages(spark, sf001):
     row = pos.sliced_kpis(pos.read_table(spark, sf001, "pos_sales"), stores=("Nowhere",)).first()
     assert row.footfall == 0 and row.total_sales is None and row.avg_bill is None
+
+
+def test_chosen_days(spark):
+    # Made-up sales: line 1 arrives twice, line 3 falls on the day after.
+    lines = spark.sql("""SELECT line_id, transaction_id, CAST(sold_at AS timestamp) AS sold_at, quantity,
+        CAST(2.50 AS decimal(8,2)) AS unit_price FROM VALUES (1, 1, '2023-03-04 23:59:59', 2),
+        (1, 1, '2023-03-04 23:59:59', 2), (2, 2, '2023-03-04 06:00:00', 1), (3, 3, '2023-03-05 00:00:00', 7)
+        AS t(line_id, transaction_id, sold_at, quantity)""")
+    row = pos.sliced_kpis(lines, days=[date(2023, 3, 4)]).first()
+    assert [str(x) for x in row] == ["7.50", "2", "3.75", "1.50"]
