@@ -4,7 +4,8 @@ Documents and questions become templates: numbers, names and units turn into typ
 placeholders, and runs of one placeholder into a single one. Equal template windows
 meet in a hash join. Windows that line up in one document form a match, which counts
 if every slot of the question was filled by one value throughout, so that a question
-with new parameters is caught and a chance likeness is not.
+with new parameters is caught and a chance likeness is not. Each text is also read word for
+word in lower case, so that a plain copy is found however its capitals were changed.
 """
 
 from __future__ import annotations
@@ -47,12 +48,15 @@ class Templates(NamedTuple):
     first: np.ndarray
 
 
-def templates(part: Texts) -> Templates:
-    """Replace numbers, names (capitalised inside a sentence) and units by placeholders."""
+def readings(part: Texts) -> list[Templates]:
+    """The lower-case words as they are, and with placeholders for numbers, names and units.
+
+    Names are words capitalised inside a sentence.
+    """
     data, starts = part.data, part.starts
     if not len(starts):
         none = np.zeros(0, "u8")
-        return Templates(none, none, none.astype(bool), np.zeros_like(part.first))
+        return [Templates(none, none, none.astype(bool), np.zeros_like(part.first))]
     lower, after = _LOWER[data], np.append(data[1:], np.uint8(0))
     accented = (data == 0xC3) & (after >= 0x80) & (after <= 0x9E) & (after != 0x97)
     lower[1:][accented[:-1]] += 32
@@ -60,12 +64,17 @@ def templates(part: Texts) -> Templates:
     number = np.logical_or.reduceat(_DIGIT[data], starts)
     opens = np.append(True, np.logical_or.reduceat(_STOP[data], starts)[:-1])
     opens[part.first[part.first < len(starts)]] = True
-    name = (_UPPER[data] | accented)[starts] & ~opens & ~number
+    capital = (_UPPER[data] | accented)[starts] & ~number
     unit = np.append(False, number[:-1]) & np.isin(raw, _unit_hashes())
+    plain = Templates(raw, raw, np.zeros(len(raw), bool), part.first)
+    return [plain, _template(part, raw, number, unit, capital & ~opens)]
+
+
+def _template(part: Texts, raw: np.ndarray, number: np.ndarray, unit: np.ndarray, name: np.ndarray) -> Templates:
     words = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], raw)
     slot = number | unit | name
     repeats = np.append(False, slot[1:] & (words[1:] == words[:-1]))
-    repeats[part.first[part.first < len(starts)]] = False
+    repeats[part.first[part.first < len(raw)]] = False
     kept = np.append(0, np.cumsum(~repeats))
     return Templates(words[~repeats], raw[~repeats], slot[~repeats], kept[part.first])
 
@@ -76,15 +85,16 @@ def _unit_hashes() -> np.ndarray:
 
 
 def _windows(sizes: list[int] | None, size: int, known: np.ndarray | None):
-    """Template windows of each text with the words in their slots.
+    """Windows of each reading of each text with the words in their slots.
 
     ``sizes`` None cuts questions: windows of ``size`` words, or the whole of a
     shorter question. At least half of a window must be literal words.
     """
-    def cut(t: Templates, n: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def cut(t: Templates, n: int, at: np.ndarray, reading: int) -> tuple[np.ndarray, np.ndarray]:
         literal = np.append(0, np.cumsum(~t.slot))
         at = at[2 * (literal[at + n] - literal[at]) >= n]
-        found = window_hashes(t.words, n)[at] ^ np.uint64(n)
+        # Plain windows meet only plain ones.
+        found = window_hashes(t.words, n)[at] ^ np.uint64(n if reading else n << 32)
         if known is not None:
             bit = found >> np.uint64(64 - _FILTER)
             passed = (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype("u1")) & 1 == 1
@@ -94,30 +104,33 @@ def _windows(sizes: list[int] | None, size: int, known: np.ndarray | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], _IN_WORD):
-                t = templates(part)
-                length = np.diff(t.first)
-                for n in sizes or range(1, size + 1):
-                    whole = np.flatnonzero(inside(t.first, len(t.words), n))
-                    text = np.searchsorted(t.first, whole, "right") - 1
-                    if sizes is None and n < size:
-                        whole = whole[length[text] == n]
-                    at, found = cut(t, n, whole)
-                    if not len(at):
-                        continue
-                    text = np.searchsorted(t.first, at, "right") - 1
-                    spread = at[:, None] + np.arange(n)
-                    filled = t.slot[spread]
-                    ends = np.append(0, np.cumsum(filled.sum(axis=1))).astype("i4")
-                    slots = pa.ListArray.from_arrays(pa.array(ends), pa.array(t.raw[spread][filled].view("i8")))
-                    yield pa.RecordBatch.from_arrays(
-                        [*(batch[c].take(pa.array(part.rows[text])) for c in batch.schema.names if c != "text"),
-                         pa.array(found.view("i8")), pa.array(np.full(len(at), n, "i4")),
-                         pa.array((at - t.first[text]).astype("i4")), pa.array(length[text].astype("i4")), slots],
-                        [*(c for c in batch.schema.names if c != "text"), "window", "size", "at", "length", "slots"])
+                for reading, t in enumerate(readings(part)):
+                    yield from windows(batch, part, reading, t)
+
+    def windows(batch: pa.RecordBatch, part: Texts, reading: int, t: Templates) -> Iterator[pa.RecordBatch]:
+        length = np.diff(t.first)
+        for n in sizes or range(1, size + 1):
+            whole = np.flatnonzero(inside(t.first, len(t.words), n))
+            text = np.searchsorted(t.first, whole, "right") - 1
+            if sizes is None and n < size:
+                whole = whole[length[text] == n]
+            at, found = cut(t, n, whole, reading)
+            if not len(at):
+                continue
+            text = np.searchsorted(t.first, at, "right") - 1
+            spread = at[:, None] + np.arange(n)
+            filled = t.slot[spread]
+            ends = np.append(0, np.cumsum(filled.sum(axis=1))).astype("i4")
+            slots = pa.ListArray.from_arrays(pa.array(ends), pa.array(t.raw[spread][filled].view("i8")))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c].take(pa.array(part.rows[text])) for c in batch.schema.names if c != "text"),
+                 pa.array(found.view("i8")), pa.array(np.full(len(at), n, "i4")), pa.array(np.full(len(at), reading, "i4")),
+                 pa.array((at - t.first[text]).astype("i4")), pa.array(length[text].astype("i4")), slots],
+                [*(c for c in batch.schema.names if c != "text"), "window", "size", "reading", "at", "length", "slots"])
     return run
 
 
-_CUT = "window long, size int, at int, length int, slots array<long>"
+_CUT = "window long, size int, reading int, at int, length int, slots array<long>"
 
 
 def _filter_bits(windows: DataFrame) -> np.ndarray:
@@ -134,11 +147,13 @@ def _filter_bits(windows: DataFrame) -> np.ndarray:
 def benchmark_leaks(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                     item: str = "item_id", item_text: str = "text", size: int = 8,
                     least: int = 13) -> DataFrame:
-    """Find documents that hold ``least`` template words of a question in a row, or all of it.
+    """Find documents that hold ``least`` words of a question in a row, or all of it.
+
+    The words are equal, or equal but for numbers, names and units.
 
     Returns ``key``, ``row`` (see :func:`~ledgerloom.llm.frames.row_name`), the question's ``item``, ``matched_words`` and ``item_words``;
     one row per document text and question. Texts that are NULL or empty match
-    nothing, and neither do questions without literal words.
+    nothing; questions without literal words are found word for word only.
     """
     kind, item_kind = df.schema[key].dataType.simpleString(), benchmark.schema[item].dataType.simpleString()
     questions = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")).mapInArrow(
@@ -149,9 +164,10 @@ def benchmark_leaks(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
         _windows(sizes or [size], size, _filter_bits(questions)), f"key {kind}, row string, {_CUT}")
 
     asked = questions.select("window", "item", F.col("at").alias("item_at"), F.col("length").alias("item_words"),
-                             F.col("slots").alias("item_slots"))
+                             F.col("slots").alias("item_slots"),
+                             F.col("reading").alias("item_reading"))
     met = spread_join(cut.drop("length"), asked, "window", "inner")
-    lined = met.groupBy("key", "row", "item", "item_words", "size", (F.col("at") - F.col("item_at")).alias("shift")
+    lined = met.groupBy("key", "row", "item", "item_words", "size", "reading", "item_reading", (F.col("at") - F.col("item_at")).alias("shift")
                         ).agg(F.size(F.collect_set("item_at")).alias("windows"),
                               F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("filled"))
     consistent = F.size(F.array_distinct(F.col("filled.item_slots"))) == F.size("filled")

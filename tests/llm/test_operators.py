@@ -117,6 +117,21 @@ def test_leaks_with_other_parameters(spark):
     assert leaks.benchmark_leaks(docs, asked.limit(0)).isEmpty()
 
 
+def leaked(spark, question, *documents):
+    """Numbers of the documents that give the question away."""
+    docs = spark.createDataFrame(list(enumerate(documents)), "doc_id long, text string")
+    asked = spark.createDataFrame([(1, question)], "item_id long, text string")
+    return sorted(r.doc_id for r in leaks.benchmark_leaks(docs, asked).collect())
+
+
+def test_copied_questions_are_found_however_they_are_capitalised(spark):
+    # Made-up questions.
+    planet = "Which planet of the solar system has the largest number of known moons?"
+    assert leaked(spark, planet, planet.upper(), "Question: " + planet, planet.replace("largest", "least")) == [0, 1]
+    apples = "If Tom has three red apples in a basket and Tom eats one, how many apples are left?"
+    assert leaked(spark, apples, "Question: " + apples, apples.title()) == [0, 1]
+
+
 def test_personal_data_is_masked_and_learned(spark):
     # Made-up people and badges: the word "badge:" introduces enough addresses to vouch for other forms.
     rows = [(i, f"badge: a{i}@b.org now") for i in range(9)] + [
