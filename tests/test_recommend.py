@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import collections
+import math
+
 from ledgerloom.operators.keys import number_within_groups
 from ledgerloom.plans import recommend
 from ledgerloom.sources import read_table
@@ -55,3 +58,22 @@ def test_small_catalog(spark):
     assert [r[1] for r in got if r[0] == "s1"] == ["s2", "s3", "s4"]
     assert [r[1] for r in got if r[0] == "s4"] == ["s3", "s1", "s2"]  # no release year
     assert all("s5" not in r[:2] for r in got)  # every feature of s5 is unique
+
+
+def test_recommendations_match_a_comparison_of_all_pairs(spark, sf001):
+    titles = read_table(spark, sf001, "titles")
+    features, years, carriers = {}, {}, {}
+    for r in recommend.title_features(titles).collect():
+        features.setdefault(r.show_id, set()).add(r.feature)
+        carriers.setdefault(r.feature, set()).add(r.show_id)
+        years[r.show_id] = r.release_year
+    weight = {f: round(1000 / math.log2(len(c) + 1)) for f, c in carriers.items()}
+    found = {}
+    for r in recommend.similar_titles(titles, 10).orderBy("show_id", "recommendation_rank").collect():
+        found.setdefault(r.show_id, []).append(r.recommended_show_id)
+    for a in sorted(features)[::20]:
+        likeness = collections.Counter()
+        for f in features[a]:
+            likeness.update({b: weight[f] for b in carriers[f] if b != a})
+        gap = lambda b: math.inf if None in (years[a], years[b]) else abs(years[a] - years[b])
+        assert found.get(a, []) == sorted(likeness, key=lambda b: (-likeness[b], gap(b), b))[:10], a
