@@ -88,13 +88,18 @@ def _windows(sizes: list[int] | None, size: int, known: np.ndarray | None):
     """Windows of each reading of each text with the words in their slots.
 
     ``sizes`` None cuts questions: windows of ``size`` words, or the whole of a
-    shorter question. At least half of a window must be literal words.
+    shorter question, of which half must be literal words. A window without literal
+    words keeps the values in its slots, as its template would say nothing.
     """
     def cut(t: Templates, n: int, at: np.ndarray, reading: int) -> tuple[np.ndarray, np.ndarray]:
-        literal = np.append(0, np.cumsum(~t.slot))
-        at = at[2 * (literal[at + n] - literal[at]) >= n]
+        sums = np.append(0, np.cumsum(~t.slot))
+        literal = sums[at + n] - sums[at]
+        if n < size:
+            at, literal = at[2 * literal >= n], literal[2 * literal >= n]
         # Plain windows meet only plain ones.
         found = window_hashes(t.words, n)[at] ^ np.uint64(n if reading else n << 32)
+        if not literal.all():
+            found = np.where(literal > 0, found, window_hashes(t.raw, n)[at] ^ np.uint64(n << 16))
         if known is not None:
             bit = found >> np.uint64(64 - _FILTER)
             passed = (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype("u1")) & 1 == 1
@@ -122,15 +127,17 @@ def _windows(sizes: list[int] | None, size: int, known: np.ndarray | None):
             filled = t.slot[spread]
             ends = np.append(0, np.cumsum(filled.sum(axis=1))).astype("i4")
             slots = pa.ListArray.from_arrays(pa.array(ends), pa.array(t.raw[spread][filled].view("i8")))
+            bits = (~filled * (1 << np.arange(n))).sum(axis=1)
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c].take(pa.array(part.rows[text])) for c in batch.schema.names if c != "text"),
                  pa.array(found.view("i8")), pa.array(np.full(len(at), n, "i4")), pa.array(np.full(len(at), reading, "i4")),
-                 pa.array((at - t.first[text]).astype("i4")), pa.array(length[text].astype("i4")), slots],
-                [*(c for c in batch.schema.names if c != "text"), "window", "size", "reading", "at", "length", "slots"])
+                 pa.array((at - t.first[text]).astype("i4")), pa.array(length[text].astype("i4")), slots,
+                 pa.array(bits.astype("i4"))],
+                [*(c for c in batch.schema.names if c != "text"), "window", "size", "reading", "at", "length", "slots", "literal"])
     return run
 
 
-_CUT = "window long, size int, reading int, at int, length int, slots array<long>"
+_CUT = "window long, size int, reading int, at int, length int, slots array<long>, literal int"
 
 
 def _filter_bits(windows: DataFrame) -> np.ndarray:
@@ -165,14 +172,20 @@ def benchmark_leaks(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
 
     asked = questions.select("window", "item", F.col("at").alias("item_at"), F.col("length").alias("item_words"),
                              F.col("slots").alias("item_slots"),
-                             F.col("reading").alias("item_reading"))
-    met = spread_join(cut.drop("length"), asked, "window", "inner")
+                             F.col("reading").alias("item_reading"), F.filter(
+                                 F.transform(F.sequence(F.lit(0), F.col("size") - 1), lambda i: F.when(
+                                     F.getbit("literal", i) == 1, F.col("at") + i)), lambda x: x.isNotNull()).alias("literal"))
+    met = spread_join(cut.drop("length", "literal"), asked, "window", "inner")
     lined = met.groupBy("key", "row", "item", "item_words", "size", "reading", "item_reading", (F.col("at") - F.col("item_at")).alias("shift")
                         ).agg(F.size(F.collect_set("item_at")).alias("windows"),
+                              F.size(F.array_distinct(F.flatten(F.collect_set("literal")))).alias("literal"),
                               F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("filled"))
     consistent = F.size(F.array_distinct(F.col("filled.item_slots"))) == F.size("filled")
     matched = F.col("windows") + F.col("size") - 1
-    return lined.where(consistent & (matched >= F.least(F.lit(least), "item_words"))).groupBy(
+    # Lists of numbers and names are alike everywhere, so some words must be equal as well.
+    needed = F.least(F.lit(least), "item_words")
+    telling = (3 * F.col("literal") >= needed) & (2 * F.col("literal") >= F.least(F.lit(size), "item_words"))
+    return lined.where(consistent & telling & (matched >= needed)).groupBy(
         F.col("key").alias(key), "row", F.col("item").alias(item)).agg(
         F.max(matched).alias("matched_words"), F.max("item_words").alias("item_words"))
 

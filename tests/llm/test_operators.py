@@ -132,6 +132,13 @@ def test_copied_questions_are_found_however_they_are_capitalised(spark):
     assert leaked(spark, apples, "Question: " + apples, apples.title()) == [0, 1]
 
 
+def test_questions_full_of_numbers(spark):
+    # Made-up questions.
+    units = "Convert 5 km to 3 miles, 7 kg to 9 lb and 2 hours to 4 minutes, then add 6 cm to 8 mm and 1 g to 3 oz."
+    other = units.replace("5 km", "8 km").replace("9 lb", "11 lb")
+    assert leaked(spark, units, units, other, "5 km, 3 miles, 7 kg, 9 lb, 2 hours, 4 minutes, 6 cm, 8 mm, 1 g") == [0, 1]
+
+
 def test_personal_data_is_masked_and_learned(spark):
     # Made-up people and badges: the word "badge:" introduces enough addresses to vouch for other forms.
     rows = [(i, f"badge: a{i}@b.org now") for i in range(9)] + [
