@@ -51,7 +51,8 @@ class Templates(NamedTuple):
 def readings(part: Texts) -> list[Templates]:
     """The lower-case words as they are, and with placeholders for numbers, names and units.
 
-    Names are words capitalised inside a sentence.
+    Names are words capitalised inside a sentence. What opens a sentence can be a name
+    or not, so the last reading takes all capitalised words as names.
     """
     data, starts = part.data, part.starts
     if not len(starts):
@@ -67,14 +68,21 @@ def readings(part: Texts) -> list[Templates]:
     capital = (_UPPER[data] | accented)[starts] & ~number
     unit = np.append(False, number[:-1]) & np.isin(raw, _unit_hashes())
     plain = Templates(raw, raw, np.zeros(len(raw), bool), part.first)
-    return [plain, _template(part, raw, number, unit, capital & ~opens)]
+    led = opens | np.append(True, np.logical_or.reduceat(data == ord(":"), starts)[:-1])
+    # In "Then Tom", the name is what follows the opening word.
+    second = capital & led & np.append(capital[1:] & ~led[1:], False)
+    named = np.where(second, np.append(raw[1:], raw[-1:]), raw)
+    return [plain, _template(part, raw, number, unit, capital & ~opens), _template(part, named, number, unit, capital, capital & led)]
 
 
-def _template(part: Texts, raw: np.ndarray, number: np.ndarray, unit: np.ndarray, name: np.ndarray) -> Templates:
+def _template(part: Texts, raw: np.ndarray, number: np.ndarray, unit: np.ndarray, name: np.ndarray,
+              apart: np.ndarray | None = None) -> Templates:
     words = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], raw)
     slot = number | unit | name
     repeats = np.append(False, slot[1:] & (words[1:] == words[:-1]))
     repeats[part.first[part.first < len(raw)]] = False
+    if apart is not None:
+        repeats &= ~apart
     kept = np.append(0, np.cumsum(~repeats))
     return Templates(words[~repeats], raw[~repeats], slot[~repeats], kept[part.first])
 
@@ -95,7 +103,9 @@ def _windows(sizes: list[int] | None, size: int, known: np.ndarray | None):
         sums = np.append(0, np.cumsum(~t.slot))
         literal = sums[at + n] - sums[at]
         if n < size:
-            at, literal = at[2 * literal >= n], literal[2 * literal >= n]
+            # "What causes rain?" would be too little to go by with its first word as a name.
+            enough = 2 * literal >= (size if reading == 2 and known is None else n)
+            at, literal = at[enough], literal[enough]
         # Plain windows meet only plain ones.
         found = window_hashes(t.words, n)[at] ^ np.uint64(n if reading else n << 32)
         if not literal.all():

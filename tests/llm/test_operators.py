@@ -139,6 +139,14 @@ def test_questions_full_of_numbers(spark):
     assert leaked(spark, units, units, other, "5 km, 3 miles, 7 kg, 9 lb, 2 hours, 4 minutes, 6 cm, 8 mm, 1 g") == [0, 1]
 
 
+def test_names_that_open_a_sentence(spark):
+    # Made-up questions.
+    asked = "Alice has 3 red apples in a basket. Alice gives 2 apples to a friend. How many are left?"
+    other = asked.replace("Alice", "Carol").replace("3", "7").replace("2", "4")
+    mixed = other.replace("Carol gives", "Dora gives")
+    assert leaked(spark, asked, other, "Question: " + other, mixed) == [0, 1]
+
+
 def test_personal_data_is_masked_and_learned(spark):
     # Made-up people and badges: the word "badge:" introduces enough addresses to vouch for other forms.
     rows = [(i, f"badge: a{i}@b.org now") for i in range(9)] + [
