@@ -125,7 +125,8 @@ def find_personal_data(df: DataFrame, text: str = "text", confidence: float = 0.
     clear = ~(F.coalesce(reached > F.col("start"), F.lit(False)) | F.coalesce(ahead < F.col("end"), F.lit(False)))
     placed = rows.withColumn("_clear", clear).where(formed | F.col("_clear")).drop("_clear").checkpoint()
     loose = placed.where(~formed)
-    patterns = learned_patterns(texts, placed.where(formed), loose, confidence, support)
+    # Matches are those of distinct texts, so words are counted in distinct texts as well.
+    patterns = learned_patterns(texts.distinct(), placed.where(formed), loose, confidence, support)
     learned = spread_join(loose, patterns.select("pattern"), "pattern", "inner")
     # The punctuation around a word is not part of the identifier.
     head, tail = "\"'([{<", "\"')]}>.,;:!?"

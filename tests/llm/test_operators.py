@@ -159,6 +159,13 @@ def test_personal_data_is_masked_and_learned(spark):
     assert masked[22] is None and masked[23] == "9" * 20000
 
 
+def test_copies_do_not_hide_learned_identifiers(spark):
+    # Made-up badges, one of them in many copies.
+    rows = [f"badge: a{i}@b.org now" for i in range(9)] + ["badge: QX-77, ok"] + ["badge: a1@b.org now"] * 20
+    found = personal_data.with_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    assert found.where("doc_id = 9").select(personal_data.masked("text")).first()[0] == "badge: [id], ok"
+
+
 def test_addresses(spark):
     rows = ["http://A.net/x", "http://a.net", "https://b.example.net/en/1?q", "http://example.net/EN/", None, "plain",
             "http://spam-farm.example.org/en", "http://notspam.org/", "http://x.org/fr/#a"]
