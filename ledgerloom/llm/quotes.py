@@ -1,8 +1,9 @@
 """Conversations rebuilt from quoted replies.
 
-Lines that start with ``>`` quote an earlier message, one ``>`` per level. Quoted
-lines are normalised and hashed, and a hash join finds the message that first wrote
-them; the one behind most of the first-level quotation is the message replied to.
+Lines that start with ``>`` quote an earlier message, one ``>`` per level. A whole
+quotation, with the levels below it, is normalised and hashed, and a hash join finds
+the message that it repeats. Where none does, single lines are joined to the message
+that first wrote them; the one behind most of the quotation is the message replied to.
 Reply links become conversations by pointer jumping, and the quotations are taken
 out of the texts. Everything is built from Spark SQL functions.
 """
@@ -33,25 +34,60 @@ def unquoted(text: str) -> Column:
     return F.trim(F.array_join(own, "\n"), F.lit(" \t\r\n"))
 
 
+def _passages(messages: DataFrame) -> DataFrame:
+    """Hashes of each message (``quoted`` false) and of what it quotes (true), one for every depth of levels.
+
+    Mail programs trim deep levels, so a quotation can hold fewer of them than the message had.
+    """
+    lines = F.split("text", "\r?\n")
+    level = lambda line: F.coalesce(quote_level(line), F.lit(0))
+    announces = lambda line, i: line.rlike(r"wrote:\s*$") & (level(F.coalesce(F.get(lines, i + 1), F.lit(""))) > level(line))
+    # By level, as some programs quote below the answer and some above it.
+    listed = F.array_sort(F.filter(F.transform(F.filter(lines, lambda line, i: ~announces(line, i)), lambda line, i: F.struct(
+        level(line).alias("level"), i.alias("i"), _body(line).alias("body"))), lambda x: x["body"] != ""))
+    both = messages.select("id", "scope", "sent", listed.alias("all")).select("id", "scope", "sent", F.explode(F.array(
+        F.struct(F.lit(False).alias("quoted"), F.col("all").alias("lines")),
+        F.struct(F.lit(True).alias("quoted"), F.transform(F.filter("all", lambda x: x["level"] > 0), lambda x: F.struct(
+            (x["level"] - 1).alias("level"), x["i"].alias("i"), x["body"].alias("body"))).alias("lines")))).alias("p")).select(
+        "id", "scope", "sent", "p.*")
+    deep = both.withColumn("depth", F.explode(F.array_distinct("lines.level")))
+    part = F.transform(F.filter("lines", lambda x: x["level"] <= F.col("depth")),
+                       lambda x: F.concat_ws(" ", x["level"], x["body"]))
+    return deep.select("id", "sent", "quoted", "depth", (F.col("depth") == F.array_max("lines.level")).alias("whole"),
+                       F.md5(F.concat_ws("\n", F.coalesce("scope", F.lit("")), F.array_join(part, "\n"))).alias("key"))
+
+
+def _body(line: Column) -> Column:
+    return F.trim(F.regexp_replace(F.regexp_replace(line, _MARKS, ""), r"\s+", " "))
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """``id`` and ``parent`` of the messages that quote an earlier one.
 
-    ``messages`` has ``id``, ``scope``, ``sent`` and ``text``. A line that several
-    messages wrote belongs to the earliest; the quotation goes to the message that
-    wrote most of its characters.
+    ``messages`` has ``id``, ``scope``, ``sent`` and ``text``. The parent is the message
+    that the quotation repeats with the most levels; of several, one that has no further
+    levels, then the earliest. Without one, it is the message that wrote most characters
+    of the nearest known level, where a line belongs to the earliest that wrote it.
     """
+    # Structs order by time first, so that the smallest is the earliest message.
+    by = F.struct("sent", "id")
+    passages = _passages(messages)
+    originals = passages.where("NOT quoted").groupBy("key").agg(
+        F.min(F.when(F.col("whole"), by)).alias("whole_by"), F.min(by).alias("by"))
+    repeated = spread_join(passages.where("quoted").drop("whole"), originals, "key", "inner").select(
+        "id", "depth", F.when(F.col("whole_by") < by, F.col("whole_by")).when(F.col("by") < by, F.col("by")).alias("by")
+    ).where("by IS NOT NULL").groupBy("id").agg(F.max_by("by.id", "depth").alias("repeated"))
+
     lines = messages.select("id", "scope", "sent", F.explode(F.split("text", "\r?\n")).alias("line"))
-    body = F.trim(F.regexp_replace(F.regexp_replace("line", _MARKS, ""), r"\s+", " "))
     lines = lines.select("id", "scope", "sent", F.coalesce(quote_level(F.col("line")), F.lit(0)).alias("level"),
-                         body.alias("body")).where("body != ''")
+                         _body(F.col("line")).alias("body")).where("body != ''")
     lines = lines.withColumns({"key": F.md5(F.concat_ws("\n", F.coalesce("scope", F.lit("")), "body")),
                                "size": F.length("body")}).drop("body", "scope")
-    # Structs order by time first, so that the smallest is the earliest message.
-    written = lines.where("level = 0").groupBy("key").agg(F.min(F.struct("sent", "id")).alias("by"))
-    met = spread_join(lines.where("level = 1"), written, "key", "inner").where(
-        F.col("by") < F.struct("sent", "id"))
-    votes = met.groupBy("id", F.col("by.id").alias("parent"), F.col("by.sent").alias("at")).agg(F.sum("size").alias("size"))
-    return votes.groupBy("id").agg(F.max_by("parent", F.struct("size", "at", "parent")).alias("parent"))
+    written = lines.where("level = 0").groupBy("key").agg(F.min(by).alias("by"))
+    met = spread_join(lines.where("level > 0"), written, "key", "inner").where(F.col("by") < by)
+    votes = met.groupBy("id", "level", F.col("by.id").alias("parent"), F.col("by.sent").alias("at")).agg(F.sum("size").alias("size"))
+    voted = votes.groupBy("id").agg(F.max_by("parent", F.struct(-F.col("level"), "size", "at", "parent")).alias("voted"))
+    return voted.join(repeated, "id", "full").select("id", F.coalesce("repeated", "voted").alias("parent"))
 
 
 def roots(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -205,6 +205,16 @@ def test_quotations_become_conversations(spark):
         ("c", "a", "b", 2, 3, "Fine"), ("d", "d", None, 0, 1, "Thanks"), ("e", "e", None, 0, 1, None)]
 
 
+def test_deeper_quotations_tell_equal_messages_apart(spark):
+    # A made-up chat: two messages say the same, one is empty, and one answers a message that is not there.
+    rows = [("a", 1, "Shall we meet?"), ("b", 2, "> Shall we meet?\nOK"), ("c", 3, "> OK\n> > Shall we meet?\nAt noon?"),
+            ("d", 4, "> At noon?\n> > OK\nOK"), ("e", 5, "> OK\n> > At noon?\nSee you"), ("f", 6, "> See you\n> > OK\n"),
+            ("g", 7, ">\n> > See you\n> > > OK\nHello?"), ("h", 8, "> Lost words\n> > Hello?\nWhat?")]
+    found = quotes.conversations(spark.createDataFrame(rows, "id string, sent int, text string"), "id", "sent")
+    assert {r.id: r.parent for r in found.collect()} == {
+        "a": None, "b": "a", "c": "b", "d": "c", "e": "d", "f": "e", "g": "f", "h": "g"}
+
+
 def test_reply_chains_of_any_length(spark):
     rng = random.Random(3)
     parent = {i: i - 1 if i % 40 else None for i in range(120)} | {i: rng.randrange(i) for i in range(120, 200)} | {200: None}
