@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.frames import row_name, spread_join
+from ledgerloom.llm.frames import row_name
 from ledgerloom.llm.wordhash import Texts, inside, mix, slices, window_hashes, word_hashes
+from ledgerloom.operators.joins import spread_join
 from ledgerloom.sources.tables import table_path
 
 #: Words that are units when they follow a number.

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.frames import join_counted, spread_join
+from ledgerloom.llm.frames import join_counted
 from ledgerloom.llm.wordhash import inside, mix, slices, window_hashes, word_hashes
+from ledgerloom.operators.joins import spread_join
 from ledgerloom.sources.sinks import stage
 from ledgerloom.sources.tables import table_path
 

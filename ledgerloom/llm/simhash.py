@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import components
-from ledgerloom.llm.frames import row_name, spread_join
+from ledgerloom.llm.frames import row_name
+from ledgerloom.operators.joins import spread_join
 from ledgerloom.session import use_checkpoints
 from ledgerloom.sources.tables import table_path
 
