@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import leaks, packing, personal_data, quality, simhash
 from ledgerloom.llm.emissions import tokenizer_file
-from ledgerloom.llm.frames import row_name, spread_join, where_settled
+from ledgerloom.llm.frames import row_name, where_settled
+from ledgerloom.operators.joins import spread_join
 from ledgerloom.session import use_checkpoints
 from ledgerloom.sources.sinks import stage
 from ledgerloom.sources.tables import table_path
