@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def row_name(key: str, text: str = "text") -> Column:
     """Tells rows apart by key and text; rows equal in both share a name."""
     return F.concat_ws("-", F.col(key).cast("string"), F.xxhash64(text))
