@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 import re
@@ -23,7 +24,8 @@ def features(text, longest=1):
 def expected(docs, target, longest, buckets, percent, least):
     bucket = lambda f: zlib.crc32(f.encode()) % buckets
     raw, want = (Counter(bucket(f) for t in texts for f in features(t, longest)) for texts in ([t for _, t in docs], target))
-    gain = lambda b: math.floor(1000 * math.log((want[b] + 1) * (raw.total() + buckets) / ((raw[b] + 1) * (want.total() + buckets))))
+    all_raw, all_want = raw.total() + buckets, want.total() + buckets
+    gain = functools.cache(lambda b: math.floor(1000 * math.log((want[b] + 1) * all_raw / ((raw[b] + 1) * all_want))))
     rows = []
     for key, text in docs:
         found = features(text, longest)
