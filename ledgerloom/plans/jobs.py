@@ -89,17 +89,23 @@ FROM (SELECT role, annual_salary, unnest({_SKILLS_SQL}) AS skill FROM job_postin
 
 
 def high_value_skills(j: DataFrame) -> DataFrame:
-    """Skills at or above the mean skill in both demand and pay (NULL pay never qualifies)."""
-    skills = salary_by_skill(j)
-    mean = lambda c: skills.agg(F.avg(c)).scalar()
-    return skills.where((F.col("postings") >= mean("postings")) & (F.col("avg_salary") >= mean("avg_salary"))
-                        ).select("skill", "postings", "avg_salary")
+    """Skills at or above the mean skill in both demand and pay (NULL pay never qualifies).
+
+    Sums are compared as exact numbers instead of dividing them, so that a skill
+    exactly at the mean qualifies.
+    """
+    skills = salary_by_skill(j).withColumn("_pay", F.col("avg_salary").cast("decimal(28,10)"))
+    every = Window.partitionBy()
+    popular = F.col("postings") * F.count(F.lit(1)).over(every) >= F.sum("postings").over(every)
+    well_paid = F.col("_pay") * F.count("_pay").over(every).cast("decimal(10,0)") >= F.sum("_pay").over(every)
+    return skills.withColumn("_high", popular & well_paid).where("_high").select("skill", "postings", "avg_salary")
 
 
 HIGH_VALUE_SKILLS_SQL = f"""
-WITH s AS ({SALARY_BY_SKILL_SQL})
+WITH s AS (SELECT *, CAST(avg_salary AS DECIMAL(28,10)) AS pay FROM ({SALARY_BY_SKILL_SQL}))
 SELECT skill, postings, avg_salary FROM s
-WHERE postings >= (SELECT avg(postings) FROM s) AND avg_salary >= (SELECT avg(avg_salary) FROM s)
+WHERE postings * (SELECT count(*) FROM s) >= (SELECT sum(postings) FROM s)
+  AND pay * (SELECT CAST(count(pay) AS DECIMAL(10,0)) FROM s) >= (SELECT sum(pay) FROM s)
 """
 
 
@@ -129,6 +135,83 @@ SELECT p.role, m.c / m.n AS skill_coverage, p.avg_salary FROM p LEFT JOIN m USIN
 """
 
 
+def role_trends(j: DataFrame) -> DataFrame:
+    """Each role's share of a month's postings and its mean salary, next to the same month a year before.
+
+    ``share_year_ago`` is 0 for a role that nobody looked for in a month with other
+    postings, and NULL for a month without any. ``avg_salary_year_ago`` is NULL in both cases.
+    """
+    per = j.groupBy(F.trunc("posted_at", "month").alias("month"), "role").agg(
+        F.count(F.lit(1)).alias("postings"), F.avg("annual_salary").alias("avg_salary"))
+    per = per.withColumn("_all", F.sum("postings").over(Window.partitionBy("month"))).withColumn(
+        "share", F.col("postings") / F.col("_all"))
+    later = F.add_months("month", 12).alias("month")
+    before = per.select(later, "role", F.col("share").alias("_share"), F.col("avg_salary").alias("avg_salary_year_ago"))
+    months = per.select(later).distinct().withColumn("_known", F.lit(0.0))
+    return per.join(months, "month", "left").join(before, ["month", "role"], "left").select(
+        "month", "role", "postings", "share", "avg_salary", F.coalesce("_share", "_known").alias("share_year_ago"),
+        "avg_salary_year_ago")
+
+
+ROLE_TRENDS_SQL = """
+WITH m AS (SELECT CAST(date_trunc('month', posted_at) AS DATE) AS month, role, count(*) AS postings, avg(annual_salary) AS pay
+           FROM job_postings GROUP BY 1, 2),
+s AS (SELECT *, postings / sum(postings) OVER (PARTITION BY month) AS share FROM m)
+SELECT month, role, postings, share, pay AS avg_salary,
+       CASE WHEN month - INTERVAL 1 YEAR IN (SELECT month FROM s) THEN
+         coalesce((SELECT share FROM s b WHERE b.month = a.month - INTERVAL 1 YEAR AND b.role = a.role), 0) END AS share_year_ago,
+       (SELECT pay FROM s b WHERE b.month = a.month - INTERVAL 1 YEAR AND b.role = a.role) AS avg_salary_year_ago
+FROM s a
+"""
+
+
+def role_switches(j: DataFrame) -> DataFrame:
+    """For every ordered pair of roles: how far known skills carry, both salaries, and what to learn first.
+
+    A skill's demand is the share of a role's postings that name it. ``skill_overlap`` is
+    the part of the new role's demand that the old role's covers, NULL if the new role names no
+    skills. ``learn_first`` is the skill whose demand grows the most, the first by name if several do.
+
+    Demands are compared over the common denominator of both roles' postings, as whole numbers, so ties
+    are exact. Postings are read once per skill and once per role; pairs are made from these counts.
+    """
+    exact = lambda c: F.col(c).cast("decimal(19,0)")
+    roles = j.groupBy("role").agg(F.count(F.lit(1)).alias("n"), F.avg("annual_salary").alias("salary"))
+    # The result has a row for every pair, so one list of all roles is small next to it.
+    every = roles.agg(F.collect_list(F.struct("role", "n", "salary"))).scalar()
+    demand = posting_skills(j).groupBy("role", "skill").agg(F.count(F.lit(1)).alias("c"))
+    skills = demand.groupBy("skill").agg(F.collect_list(F.struct("role", "c")).alias("_asked"))
+    sizes = roles.agg(F.map_from_entries(F.collect_list(F.struct("role", "n")))).scalar()
+    compared = skills.select("skill", "_asked", F.explode("_asked").alias("_to"), F.map_from_entries("_asked").alias("_counts")).select(
+        "skill", "_to", "_counts", F.explode(every).alias("_from")).where("_from.role != _to.role").select(
+        "skill", F.col("_from.role").alias("from_role"), F.col("_to.role").alias("to_role"), F.col("_to.c").alias("_to_count"),
+        F.coalesce(F.col("_counts")[F.col("_from.role")], F.lit(0)).alias("_from_count"), F.col("_from.n").alias("_from_n"),
+        sizes[F.col("_to.role")].alias("_to_n"))
+    wanted, known = exact("_to_count") * exact("_from_n"), exact("_from_count") * exact("_to_n")
+    more = F.when(wanted > known, F.struct((known - wanted).alias("less"), "skill"))
+    overlaps = compared.groupBy("from_role", "to_role").agg(
+        (F.sum(F.least(wanted, known)).cast("double") / F.sum(wanted).cast("double")).alias("skill_overlap"),
+        F.min(more)["skill"].alias("learn_first"))
+    pairs = roles.select(F.col("role").alias("from_role"), F.col("salary").alias("from_salary"), F.explode(every).alias("_to")).select(
+        "from_role", F.col("_to.role").alias("to_role"), "from_salary", F.col("_to.salary").alias("to_salary")).where("from_role != to_role")
+    return pairs.join(overlaps, ["from_role", "to_role"], "left").select(
+        "from_role", "to_role", "skill_overlap", "from_salary", "to_salary", "learn_first")
+
+
+ROLE_SWITCHES_SQL = f"""
+WITH r AS (SELECT role, count(*) AS n, avg(annual_salary) AS salary FROM job_postings GROUP BY 1),
+d AS (SELECT role, skill, count(*) AS c FROM (SELECT role, unnest({_SKILLS_SQL}) AS skill FROM job_postings) GROUP BY 1, 2),
+p AS (SELECT f.role AS from_role, t.role AS to_role, f.n AS from_n, t.n AS to_n, f.salary AS from_salary, t.salary AS to_salary
+      FROM r f JOIN r t ON f.role <> t.role),
+x AS (SELECT p.*, t.skill, CAST(t.c AS HUGEINT) * from_n AS wanted, CAST(coalesce(f.c, 0) AS HUGEINT) * to_n AS known
+      FROM p LEFT JOIN d t ON t.role = to_role LEFT JOIN d f ON f.role = from_role AND f.skill = t.skill)
+SELECT from_role, to_role, CAST(sum(least(wanted, known)) AS DOUBLE) / sum(wanted) AS skill_overlap,
+       any_value(from_salary) AS from_salary, any_value(to_salary) AS to_salary,
+       first(skill ORDER BY known - wanted, skill) FILTER (WHERE wanted > known) AS learn_first
+FROM x GROUP BY 1, 2
+"""
+
+
 def salary_percentiles_by_role(j: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate salary quartiles per role, with the exact number of salaries.
 
@@ -175,3 +258,11 @@ def best_role_match_job(spark: SparkSession, root: str) -> DataFrame:
 
 def salary_percentiles_by_role_job(spark: SparkSession, root: str) -> DataFrame:
     return salary_percentiles_by_role(_postings(spark, root))
+
+
+def role_trends_job(spark: SparkSession, root: str) -> DataFrame:
+    return role_trends(_postings(spark, root))
+
+
+def role_switches_job(spark: SparkSession, root: str) -> DataFrame:
+    return role_switches(_postings(spark, root))
