@@ -6,13 +6,18 @@ missing from the dimensions count as well.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.sources import read_table
+from ledgerloom.sources import read_table, replace_table
 
 #: Products that one row holds when an order's products are paired.
 PART = 64
+#: Size of a day's customer summary: two to this power, in bytes.
+SKETCH_BITS = 14
 
 
 def products_bought_together(f: DataFrame) -> DataFrame:
@@ -92,6 +97,49 @@ FROM l JOIN c USING (customer_key) JOIN s USING (cohort_month) GROUP BY 1, 2
 """
 
 
+def daily_customers(f: DataFrame) -> DataFrame:
+    """One summary per order date of who bought, from which any range of days can be counted.
+
+    A summary is a HyperLogLog sketch of a few kilobytes at most, whatever the number of
+    customers. Counts of merged summaries have a standard error of 0.8 percent.
+    """
+    return f.where("order_date IS NOT NULL").groupBy("order_date").agg(
+        F.hll_sketch_agg("customer_key", F.lit(SKETCH_BITS)).alias("customers"))
+
+
+def customers_between(daily: DataFrame, first: date, last: date) -> DataFrame:
+    """Approximate distinct customers from ``first`` to ``last``, both included, from daily summaries."""
+    merged = daily.where(F.col("order_date").between(first, last)).agg(F.hll_union_agg("customers").alias("_all"))
+    return merged.select(F.coalesce(F.hll_sketch_estimate("_all"), F.lit(0)).cast("double").alias("active_customers"))
+
+
+def active_customers(daily: DataFrame, lengths: Sequence[int] = (7, 30, 365)) -> DataFrame:
+    """Approximate distinct customers in the ``days`` up to each order date, from daily summaries.
+
+    Summaries of 2, 4, 8, ... days are merged from two of half the length. Any length is
+    covered by two of these that may overlap, since a customer in both counts once. So a year
+    costs no more merges per day than a few. The table has one row per calendar day.
+    """
+    merged = daily.groupBy("order_date").agg(F.hll_union_agg("customers").alias("_1"))
+    span = daily.agg(F.min("order_date").alias("_from"), F.max("order_date").alias("_to")).where("_from IS NOT NULL")
+    calendar = span.select(F.explode(F.sequence("_from", "_to")).alias("order_date"))
+    days = calendar.join(merged, "order_date", "left").withColumn("_sold", F.col("_1").isNotNull())
+    order = Window.orderBy("order_date")
+    both = lambda a, b: F.coalesce(F.hll_union(a, b), a, b)
+    size = 1
+    while size * 2 <= max(lengths):
+        days = days.withColumn(f"_{size * 2}", both(F.col(f"_{size}"), F.lag(f"_{size}", size).over(order)))
+        size *= 2
+    counts = []
+    for n in lengths:
+        half = 1 << (n.bit_length() - 1)
+        whole = both(F.col(f"_{half}"), F.lag(f"_{half}", n - half).over(order)) if n > half else F.col(f"_{half}")
+        counts.append(F.struct(F.lit(n).alias("days"), F.hll_sketch_estimate(whole).cast("double").alias("active_customers")))
+    counted = days.withColumn("_counts", F.array(*counts)).where("_sold")
+    return counted.select("order_date", F.explode("_counts").alias("_n")).select(
+        F.col("order_date").alias("end_date"), "_n.days", "_n.active_customers")
+
+
 # --------------------------------------------------------------------------- jobs
 
 def products_bought_together_job(spark: SparkSession, root: str) -> DataFrame:
@@ -100,3 +148,9 @@ def products_bought_together_job(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_retention_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_retention(read_table(spark, root, "fact_sales"))
+
+
+def active_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the daily summaries in the table ``sales.daily_customers`` and count week, month and year from it."""
+    daily = daily_customers(read_table(spark, root, "fact_sales"))
+    return active_customers(replace_table(daily, "sales", "daily_customers"))

@@ -45,3 +45,24 @@ def test_customers_who_come_back(spark):
     got = {tuple(r) for r in buying.customer_retention(frame(spark, "fact_sales", rows)).collect()}
     assert got == {(d("2023-01-01"), 0, 2, 2, 1.0, 17), (d("2023-01-01"), 2, 2, 1, 0.5, 10),
                    (d("2022-12-01"), 0, 1, 1, 1.0, None), (d("2022-12-01"), 13, 1, 1, 1.0, 1)}
+
+
+def test_active_customers_are_within_five_percent(spark, sf001):
+    exact = duck(sf001).execute("""
+        WITH d AS (SELECT DISTINCT order_date FROM fact_sales WHERE order_date IS NOT NULL),
+        n AS (SELECT order_date AS e, unnest([7, 30, 365]) AS days FROM d)
+        SELECT e, days, count(DISTINCT customer_key) FROM n LEFT JOIN fact_sales f ON f.order_date BETWEEN e - days + 1 AND e GROUP BY 1, 2
+    """).fetchall()
+    got = {(r.end_date, r.days): r.active_customers for r in buying.active_customers_job(spark, sf001).collect()}
+    assert got.keys() == {(e, days) for e, days, _ in exact}
+    assert max(abs(got[e, days] - n) / max(n, 1) for e, days, n in exact) <= 0.05
+
+
+def test_active_customers_over_gaps(spark):
+    lines = [(1, "2024-01-01"), (1, "2024-01-01"), (2, "2024-01-03"), (None, "2024-01-20"), (3, "2024-01-21"), (9, None)]
+    daily = buying.daily_customers(frame(spark, "fact_sales", [{"customer_key": c, "order_date": x and d(x)} for c, x in lines]))
+    got = {(r.end_date.day, r.days): r.active_customers for r in buying.active_customers(daily, (1, 3, 20)).collect()}
+    assert got == {(1, 1): 1, (1, 3): 1, (1, 20): 1, (3, 1): 1, (3, 3): 2, (3, 20): 2,
+                   (20, 1): 0, (20, 3): 0, (20, 20): 2, (21, 1): 1, (21, 3): 1, (21, 20): 2}
+    assert buying.customers_between(daily, d("2024-01-02"), d("2024-01-21")).first()[0] == 2
+    assert buying.customers_between(daily, d("2020-01-02"), d("2020-01-21")).first()[0] == 0
