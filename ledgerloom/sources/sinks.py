@@ -84,7 +84,17 @@ def _write_version(df: DataFrame, namespace: str, table: str, root: str,
 
 def _point(spark: SparkSession, namespace: str, table: str, path: str,
            schema: StructType | None = None, partition_by: Sequence[str] = ()) -> None:
+    """Make the catalog table read ``path``.
+
+    A table whose columns stay the same is switched in one step, so readers get the
+    old or the new version. Partitioned tables and changed columns need a new table.
+    """
     full = f"`{namespace}`.`{table}`"
+    if not partition_by and schema and spark.catalog.tableExists(full):
+        before = spark.table(full).schema
+        if before.simpleString() == schema.simpleString():
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+            return
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     if not partition_by:
         spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
