@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import parse_month_day_year
 from ledgerloom.operators import cleaning as cln
+from ledgerloom.operators import variants
 from ledgerloom.operators.analytics import running_total, top_k_per_group
 from ledgerloom.operators.profiling import (distinct_values, fill_candidates, lookup,
                                             null_rows, preview_change)
@@ -189,6 +190,11 @@ SELECT * FROM layoffs WHERE lower(company) = lower((SELECT min(company) FROM lay
 """
 
 
+def spelling_variants(raw: DataFrame) -> DataFrame:
+    """Values of the text columns that may be spellings of the same thing, to decide what to unify."""
+    return variants.spelling_variants(raw, ["company", "location", "industry", "country"])
+
+
 # --------------------------------------------------------------------------- analyses
 
 def extremes(c: DataFrame) -> DataFrame:
@@ -304,6 +310,28 @@ SELECT * FROM r WHERE ranking <= 5
 """
 
 
+def report(c: DataFrame) -> DataFrame:
+    """Companies, events, people laid off, full shutdowns and the latest event per industry and country.
+
+    NULL is an industry and a country of its own. Rows are reduced to one per company first,
+    which leaves nothing to count twice.
+    """
+    per = c.groupBy("industry", "country", "company").agg(
+        F.count(F.lit(1)).alias("events"), _total(), F.max("date").alias("last_date"),
+        F.count_if(F.col("percentage_laid_off").try_cast("decimal(38,10)") == 1).alias("shutdowns"))
+    return per.groupBy("industry", "country").agg(
+        F.count("company").alias("companies"), F.sum("events").alias("events"), _total(),
+        F.sum("shutdowns").alias("shutdowns"), F.max("last_date").alias("last_date"))
+
+
+LAYOFF_REPORT_SQL = CLEAN_CTE + """
+SELECT industry, country, count(DISTINCT company) AS companies, count(*) AS events,
+       CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off,
+       count(*) FILTER (WHERE TRY_CAST(percentage_laid_off AS DECIMAL(38,10)) = 1) AS shutdowns, max(date) AS last_date
+FROM c GROUP BY 1, 2
+"""
+
+
 # --------------------------------------------------------------------------- jobs
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -382,3 +410,11 @@ def layoffs_by_company_year_job(spark: SparkSession, root: str) -> DataFrame:
 
 def top_companies_per_year_job(spark: SparkSession, root: str) -> DataFrame:
     return top_companies_per_year(_clean(spark, root), 5)
+
+
+def layoff_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return report(_clean(spark, root))
+
+
+def spelling_variants_job(spark: SparkSession, root: str) -> DataFrame:
+    return spelling_variants(_raw(spark, root))
