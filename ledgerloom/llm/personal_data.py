@@ -47,6 +47,12 @@ def _valid(kind: Column, found: Column) -> Column:
             .when(kind == "phone", n.between(9, 15)).otherwise(True))
 
 
+def _last_word(text: Column) -> Column:
+    """The last word of a text in lower case, with the colons and equals signs behind it."""
+    backwards = F.reverse(F.rtrim(text, F.lit(" \t\n\x0b\x0c\r")))
+    return F.lower(F.reverse(F.regexp_extract(backwards, rf"^[=:]*+[^{_SPACE}=:]*+", 0)))
+
+
 def _matches(df: DataFrame) -> DataFrame:
     """All matches of every form in each distinct text, with place and preceding word."""
     forms = FORMS | {"id": _LOOSE}
@@ -61,16 +67,16 @@ def _matches(df: DataFrame) -> DataFrame:
     part = lambda k: F.transform(f"m_{k}", lambda m, i: F.struct(
         F.lit(k).alias("kind"), i.alias("i"), m.alias("found"),
         F.length(F.get(F.col(f"p_{k}"), i)).alias("gap"),
-        F.right(F.get(F.col(f"p_{k}"), i), F.lit(60)).alias("before")))
+        # The word before a match can be a match itself.
+        _last_word(F.when(i > 0, F.concat(F.get(F.col(f"p_{k}"), i - 1), F.get(F.col(f"m_{k}"), i - 1), F.get(F.col(f"p_{k}"), i)))
+                   .otherwise(F.get(F.col(f"p_{k}"), i))).alias("pattern")))
     listed = texts.select("print", F.flatten(F.array(*(
         F.coalesce(part(k), F.array()) for k in forms))).alias("all"))
     # Copies of a text have the same matches, so one of them speaks for all.
     rows = listed.dropDuplicates(["print"]).select("print", F.inline("all")).checkpoint()
     before = Window.partitionBy("print", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    word = F.regexp_extract("before", rf"([^{_SPACE}=:]*[=:]+|[^{_SPACE}=:]+)[{_SPACE}]*$", 1)
-    return rows.withColumns({
-        "end": F.sum(F.col("gap") + F.length("found")).over(before),
-        "pattern": F.lower(word)}).withColumn("start", F.col("end") - F.length("found")).drop("gap", "before", "i")
+    return rows.withColumn("end", F.sum(F.col("gap") + F.length("found")).over(before)).withColumn(
+        "start", F.col("end") - F.length("found")).drop("gap", "i")
 
 
 def _occurrences(df: DataFrame, patterns: DataFrame) -> DataFrame:
