@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import spread_join
 from ledgerloom.operators.keys import number_within_groups
-from ledgerloom.session import use_checkpoints
+from ledgerloom.sources.sinks import stage
 
+#: Repeated messages up to this number are sent to every task to be left out; more are joined.
+BROADCAST_ROWS = 200_000
 _MARKS = r"^(?:[ \t]*>)+"
 
 
@@ -34,57 +35,62 @@ def unquoted(text: str) -> Column:
     return F.trim(F.array_join(own, "\n"), F.lit(" \t\r\n"))
 
 
-def _passages(messages: DataFrame) -> DataFrame:
-    """Hashes of each message (``quoted`` false) and of what it quotes (true), one for every depth of levels.
+def _body(line: Column) -> Column:
+    return F.trim(F.regexp_replace(F.regexp_replace(line, _MARKS, ""), r"\s+", " "))
+
+
+def _digests(scope: Column, text: str) -> tuple[Column, Column]:
+    """What is needed of a text to find who quotes it: hashed passages and hashed lines.
 
-    Mail programs trim deep levels, so a quotation can hold fewer of them than the message had.
+    A message, and what it quotes (``quoted``), has one passage for every depth of levels, as mail
+    programs trim deep levels and a quotation can hold fewer of them than the message had.
     """
-    lines = F.split("text", "\r?\n")
+    lines = F.split(F.col(text), "\r?\n")
     level = lambda line: F.coalesce(quote_level(line), F.lit(0))
     announces = lambda line, i: line.rlike(r"wrote:\s*$") & (level(F.coalesce(F.get(lines, i + 1), F.lit(""))) > level(line))
-    # By level, as some programs quote below the answer and some above it.
-    listed = F.array_sort(F.filter(F.transform(F.filter(lines, lambda line, i: ~announces(line, i)), lambda line, i: F.struct(
-        level(line).alias("level"), i.alias("i"), _body(line).alias("body"))), lambda x: x["body"] != ""))
-    both = messages.select("id", "scope", "sent", listed.alias("all")).select("id", "scope", "sent", F.explode(F.array(
-        F.struct(F.lit(False).alias("quoted"), F.col("all").alias("lines")),
-        F.struct(F.lit(True).alias("quoted"), F.transform(F.filter("all", lambda x: x["level"] > 0), lambda x: F.struct(
-            (x["level"] - 1).alias("level"), x["i"].alias("i"), x["body"].alias("body"))).alias("lines")))).alias("p")).select(
-        "id", "scope", "sent", "p.*")
-    deep = both.withColumn("depth", F.explode(F.array_distinct("lines.level")))
-    part = F.transform(F.filter("lines", lambda x: x["level"] <= F.col("depth")),
-                       lambda x: F.concat_ws(" ", x["level"], x["body"]))
-    return deep.select("id", "sent", "quoted", "depth", (F.col("depth") == F.array_max("lines.level")).alias("whole"),
-                       F.md5(F.concat_ws("\n", F.coalesce("scope", F.lit("")), F.array_join(part, "\n"))).alias("key"))
-
+    listed = F.transform(lines, lambda line, i: F.struct(
+        level(line).alias("level"), i.alias("i"), _body(line).alias("body"), announces(line, i).alias("announces")))
+    listed = F.filter(listed, lambda x: x["body"] != "")
+    hashed = lambda content: F.unhex(F.md5(F.concat_ws("\n", scope, content)))
+
+    def passages(lines: Column, quoted: bool) -> Column:
+        own = int(quoted)
+        part = lambda depth: F.array_join(F.transform(F.filter(lines, lambda x: x["level"] <= depth), lambda x: F.concat_ws(
+            " ", x["level"] - own, x["body"])), "\n")
+        return F.transform(F.array_distinct(F.transform(lines, lambda x: x["level"])), lambda depth: F.struct(
+            F.lit(quoted).alias("quoted"), (depth - own).alias("depth"), (depth == F.array_max(lines["level"])).alias("whole"),
+            hashed(part(depth)).alias("key")))
 
-def _body(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.regexp_replace(line, _MARKS, ""), r"\s+", " "))
+    # By level, as some programs quote below the answer and some above it.
+    by_level = F.array_sort(F.filter(listed, lambda x: ~x["announces"]))
+    return (F.concat(passages(by_level, False), passages(F.filter(by_level, lambda x: x["level"] > 0), True)),
+            F.transform(listed, lambda x: F.struct(x["level"].alias("level"), hashed(x["body"]).alias("key"),
+                                                   F.length(x["body"]).alias("size"))))
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
     """``id`` and ``parent`` of the messages that quote an earlier one.
 
-    ``messages`` has ``id``, ``scope``, ``sent`` and ``text``. The parent is the message
-    that the quotation repeats with the most levels; of several, one that has no further
+    ``messages`` has ``id``, ``sent`` and the arrays ``passages`` and ``lines`` of hashes. The parent is
+    the message that the quotation repeats with the most levels; of several, one that has no further
     levels, then the earliest. Without one, it is the message that wrote most characters
     of the nearest known level, where a line belongs to the earliest that wrote it.
+
+    Only hashes are shuffled. Where many messages quote the same words, adaptive execution
+    splits their side of the join.
     """
     # Structs order by time first, so that the smallest is the earliest message.
     by = F.struct("sent", "id")
-    passages = _passages(messages)
+    passages = messages.select("id", "sent", F.inline("passages"))
     originals = passages.where("NOT quoted").groupBy("key").agg(
         F.min(F.when(F.col("whole"), by)).alias("whole_by"), F.min(by).alias("by"))
-    repeated = spread_join(passages.where("quoted").drop("whole"), originals, "key", "inner").select(
+    repeated = passages.where("quoted").drop("whole").join(originals, "key").select(
         "id", "depth", F.when(F.col("whole_by") < by, F.col("whole_by")).when(F.col("by") < by, F.col("by")).alias("by")
     ).where("by IS NOT NULL").groupBy("id").agg(F.max_by("by.id", "depth").alias("repeated"))
 
-    lines = messages.select("id", "scope", "sent", F.explode(F.split("text", "\r?\n")).alias("line"))
-    lines = lines.select("id", "scope", "sent", F.coalesce(quote_level(F.col("line")), F.lit(0)).alias("level"),
-                         _body(F.col("line")).alias("body")).where("body != ''")
-    lines = lines.withColumns({"key": F.md5(F.concat_ws("\n", F.coalesce("scope", F.lit("")), "body")),
-                               "size": F.length("body")}).drop("body", "scope")
+    lines = messages.select("id", "sent", F.inline("lines"))
     written = lines.where("level = 0").groupBy("key").agg(F.min(by).alias("by"))
-    met = spread_join(lines.where("level > 0"), written, "key", "inner").where(F.col("by") < by)
+    met = lines.where("level > 0").join(written, "key").where(F.col("by") < by)
     votes = met.groupBy("id", "level", F.col("by.id").alias("parent"), F.col("by.sent").alias("at")).agg(F.sum("size").alias("size"))
     voted = votes.groupBy("id").agg(F.max_by("parent", F.struct(-F.col("level"), "size", "at", "parent")).alias("voted"))
     return voted.join(repeated, "id", "full").select("id", F.coalesce("repeated", "voted").alias("parent"))
@@ -98,25 +104,33 @@ def roots(nodes: DataFrame, links: DataFrame) -> DataFrame:
     in later rounds, and neither does one that no pointer can meet any more: who is
     met in one round was met in the round before.
     """
-    use_checkpoints(nodes.sparkSession)
-    moving = pointers = links.select("id", "parent", F.col("parent").alias("root"), F.lit(1).alias("depth"),
-                                     F.lit(False).alias("there")).checkpoint()
+    moving = links.select("id", "parent", F.col("parent").alias("root"), F.lit(1).alias("depth"),
+                          F.lit(False).alias("there"))
+    moving = pointers = stage(moving, "pointers")
     arrived = moving.where("there")
     while not moving.isEmpty():
-        met = pointers.join(moving.select(F.col("root").alias("id")).distinct(), "id", "left_semi").checkpoint()
+        met = stage(pointers.join(moving.select(F.col("root").alias("id")).distinct(), "id", "left_semi"), "pointers")
         ahead = met.select(F.col("id").alias("root"), F.col("root").alias("_root"), F.col("depth").alias("_depth"),
                            F.col("there").alias("_there"))
         # A node without a pointer is a root.
-        moved = spread_join(moving.drop("there"), ahead, "root").select(
+        moved = stage(moving.drop("there").join(ahead, "root", "left").select(
             "id", "parent", F.coalesce("_root", "root").alias("root"),
             (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
-            F.coalesce("_there", F.lit(True)).alias("there")).checkpoint()
+            F.coalesce("_there", F.lit(True)).alias("there")), "pointers")
         pointers = met.where("there").unionByName(moved)
         arrived, moving = arrived.unionByName(moved.where("there")), moved.where("NOT there")
-    return spread_join(nodes.select("id"), arrived, "id").select(
+    return nodes.select("id").join(arrived, "id", "left").select(
         "id", "parent", F.coalesce("root", "id").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"))
 
 
+def _once(rows: DataFrame) -> DataFrame:
+    """Rows of a stored table without repeated ids; the first by ``_row`` stays."""
+    many = rows.groupBy("id").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    extra = stage(rows.select("id", "_row").join(many, "id").where("_row > _first").select("_row"), "repeated_messages")
+    n = extra.count()
+    return rows.join(F.broadcast(extra) if n <= BROADCAST_ROWS else extra, "_row", "left_anti") if n else rows
+
+
 def conversations(df: DataFrame, message: str, sent: str, text: str = "text",
                   scope: str | None = None) -> DataFrame:
     """Link messages to those they quote and order them as conversations.
@@ -126,14 +140,21 @@ def conversations(df: DataFrame, message: str, sent: str, text: str = "text",
     ``text``. ``scope`` limits links to messages with an equal value, such as a
     mailing list. Rows with an equal ``message`` are one message, and rows without
     one are left out; a message that quotes nothing known starts a conversation.
+    Columns of the input with the names of the added ones are left out.
+
+    The messages are read once. Their hashes and their texts without quotations are
+    stored, and texts are joined to their place in the conversation at the very end.
     """
-    use_checkpoints(df.sparkSession)
     names = [c for c in df.columns if c not in ("conversation", "parent", "depth", "position")]
-    once = df.select(*names).where(F.col(message).isNotNull()).dropDuplicates([message])
-    within = F.lit("") if scope is None else F.col(scope).cast("string")
-    plain = once.select(F.col(message).alias("id"), within.alias("scope"), F.col(sent).alias("sent"),
-                        F.col(text).alias("text"))
-    placed = roots(plain, reply_links(plain)).select(
-        F.col("id").alias(message), F.col("root").alias("conversation"), "parent", "depth")
-    whole = once.withColumn(text, unquoted(text)).join(placed, message)
-    return number_within_groups(whole, "position", ["conversation"], ["depth", sent, message])
+    within = F.lit("") if scope is None else F.coalesce(F.col(scope).cast("string"), F.lit(""))
+    passages, lines = _digests(within, text)
+    whole = F.struct(*[unquoted(text).alias(c) if c == text else F.col(c) for c in names])
+    stored = stage(df.where(F.col(message).isNotNull()).select(
+        F.col(message).alias("id"), F.col(sent).alias("sent"), whole.alias("whole"), passages.alias("passages"), lines.alias("lines"),
+        F.monotonically_increasing_id().alias("_row")), "messages")
+    once = _once(stored)
+    placed = roots(once, reply_links(once)).join(once.select("id", "sent", "_row"), "id")
+    numbered = number_within_groups(placed.withColumnRenamed("root", "conversation"), "position", ["conversation"], ["depth", "sent", "id"])
+    return stored.select("_row", "whole").join(
+        numbered.select("_row", "conversation", "parent", "depth", "position"), "_row").select(
+        "whole.*", "conversation", "parent", "depth", "position")
