@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.frames import row_name
 from ledgerloom.llm.wordhash import Texts, inside, mix, slices, window_hashes, word_hashes
 from ledgerloom.operators.joins import spread_join
+from ledgerloom.sources.sinks import stage
 from ledgerloom.sources.tables import table_path
 
 #: Words that are units when they follow a number.
@@ -36,6 +37,8 @@ _IN_WORD = _DIGIT | _UPPER | ((_BYTES >= 97) & (_BYTES < 123)) | (_BYTES >= 128)
 _LOWER = np.where(_UPPER, _BYTES + 32, _BYTES).astype("u1")
 _VALUE = np.where(_IN_WORD, mix(_BYTES + 1), np.uint64(0))
 _STOP = np.isin(_BYTES, list(b".!?\n"))
+#: Question windows up to this number are sent to every task (some 20 MB); more are joined.
+BROADCAST_WINDOWS = 100_000
 #: Bits of the filter that spares the join most windows without a counterpart.
 _FILTER = 22
 
@@ -174,8 +177,8 @@ def benchmark_leaks(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     nothing; questions without literal words are found word for word only.
     """
     kind, item_kind = df.schema[key].dataType.simpleString(), benchmark.schema[item].dataType.simpleString()
-    questions = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")).mapInArrow(
-        _windows(None, size, None), f"item {item_kind}, {_CUT}")
+    questions = stage(benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")).mapInArrow(
+        _windows(None, size, None), f"item {item_kind}, {_CUT}"), "question_windows")
     sizes = sorted(r[0] for r in questions.select("size").distinct().collect())
     docs = df.select(F.col(key).alias("key"), row_name(key, text).alias("row"), F.col(text).alias("text"))
     cut = docs.where(F.lit(bool(sizes))).mapInArrow(
@@ -186,17 +189,24 @@ def benchmark_leaks(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
                              F.col("reading").alias("item_reading"), F.filter(
                                  F.transform(F.sequence(F.lit(0), F.col("size") - 1), lambda i: F.when(
                                      F.getbit("literal", i) == 1, F.col("at") + i)), lambda x: x.isNotNull()).alias("literal"))
-    met = spread_join(cut.drop("length", "literal"), asked, "window", "inner")
-    lined = met.groupBy("key", "row", "item", "item_words", "size", "reading", "item_reading", (F.col("at") - F.col("item_at")).alias("shift")
-                        ).agg(F.size(F.collect_set("item_at")).alias("windows"),
-                              F.size(F.array_distinct(F.flatten(F.collect_set("literal")))).alias("literal"),
-                              F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("filled"))
+    cut = cut.drop("length", "literal")
+    if questions.count() <= BROADCAST_WINDOWS:
+        met = cut.join(F.broadcast(asked), "window")
+    else:
+        met = spread_join(cut, asked.hint("merge"), "window", "inner")
+    # Windows that line up in a document are one match only as far as they follow each other.
+    lined = ["key", "row", "item", "item_words", "size", "reading", "item_reading", "shift"]
+    follow = F.array_sort(F.collect_set(F.struct("item_at", "literal", F.arrays_zip("item_slots", "slots").alias("filled"))))
+    runs = met.withColumn("shift", F.col("at") - F.col("item_at")).groupBy(*lined).agg(follow.alias("met")).select(
+        *lined, F.posexplode("met").alias("i", "m")).groupBy(*lined, F.col("m.item_at") - F.col("i")).agg(
+        F.count(F.lit(1)).alias("windows"), F.size(F.array_distinct(F.flatten(F.collect_set("m.literal")))).alias("literal"),
+        F.array_distinct(F.flatten(F.collect_set("m.filled"))).alias("filled"))
     consistent = F.size(F.array_distinct(F.col("filled.item_slots"))) == F.size("filled")
     matched = F.col("windows") + F.col("size") - 1
     # Lists of numbers and names are alike everywhere, so some words must be equal as well.
     needed = F.least(F.lit(least), "item_words")
     telling = (3 * F.col("literal") >= needed) & (2 * F.col("literal") >= F.least(F.lit(size), "item_words"))
-    return lined.where(consistent & telling & (matched >= needed)).groupBy(
+    return runs.where(consistent & telling & (matched >= needed)).groupBy(
         F.col("key").alias(key), "row", F.col("item").alias(item)).agg(
         F.max(matched).alias("matched_words"), F.max("item_words").alias("item_words"))
 

@@ -132,6 +132,15 @@ def test_copied_questions_are_found_however_they_are_capitalised(spark):
     assert leaked(spark, apples, "Question: " + apples, apples.title()) == [0, 1]
 
 
+def test_only_words_in_a_row_count(spark, monkeypatch):
+    # A made-up question of 23 words. Changing the twelfth leaves runs of 11 words, changing the fifteenth one of 14.
+    words = "what do we call the thin line that runs between two plots of land where one owner ends and the other one begins".split()
+    changed = lambda i: " ".join(words[:i] + ["xyz"] + words[i + 1:])
+    for limit in (leaks.BROADCAST_WINDOWS, 0):
+        monkeypatch.setattr(leaks, "BROADCAST_WINDOWS", limit)
+        assert leaked(spark, " ".join(words), changed(11), changed(14), " ".join(words)) == [1, 2]
+
+
 def test_questions_full_of_numbers(spark):
     # Made-up questions.
     units = "Convert 5 km to 3 miles, 7 kg to 9 lb and 2 hours to 4 minutes, then add 6 cm to 8 mm and 1 g to 3 oz."
