@@ -13,6 +13,9 @@ and a ``*_job(spark, root)`` function that applies it to a table under ``root``:
 * ``quotes``          quoted replies linked back into conversations
 * ``urls``            address rules with a token index
 * ``token_counts``    token counts of whole texts
+* ``repair``          the cheapest edits that put conversations in order
+* ``pieces``          SentencePiece ids of texts, and texts of ids
+* ``resampling``      documents drawn by their likeness to a target collection
 
 Nothing outside this package imports it.
 """
