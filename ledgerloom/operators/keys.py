@@ -77,3 +77,23 @@ def number_within_groups(df: DataFrame, name: str, group: Sequence[str], order:
     keyed = ranged.join(renamed, cond)
     return keyed.select(*[ranged[c] for c in df.columns],
                         (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias(name))
+
+
+def add_running_sums(df: DataFrame, sums: Sequence[str], group: str, order: str,
+                     buckets: int | None = None) -> DataFrame:
+    """For each column of ``sums`` add its sum over the group's earlier rows and over the whole group.
+
+    They are named ``before_`` and ``all_`` with the column's name behind. ``group`` and
+    ``order`` must identify rows uniquely and not be NULL. A group spans many ranges: each adds up
+    its own rows, and the sums of the ranges before it are added from a small table.
+    """
+    ranged = _positioned(df, [group, order], buckets)
+    ranges = ranged.groupBy(group, "_bucket").agg(*[F.sum(c).alias(c) for c in sums])
+    whole = Window.partitionBy(group)
+    earlier = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.select(group, "_bucket", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}") for c in sums],
+                            *[F.sum(c).over(whole).alias(f"all_{c}") for c in sums])
+    local = Window.partitionBy(group, "_bucket").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranged.withColumns({f"before_{c}": F.coalesce(F.sum(c).over(local), F.lit(0)) for c in sums})
+    return summed.join(F.broadcast(offsets), [group, "_bucket"]).select(
+        *df.columns, *[(F.col(f"before_{c}") + F.col(f"_{c}")).alias(f"before_{c}") for c in sums], *[f"all_{c}" for c in sums])

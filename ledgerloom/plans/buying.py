@@ -1,4 +1,4 @@
-"""What customers buy together, whether they come back, and how many are active.
+"""What customers buy together, whether they come back, how many are active, and how much hangs on the best of them.
 
 All figures come from the order lines alone, so customers and products that are
 missing from the dimensions count as well.
@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.keys import add_running_sums
 from ledgerloom.sources import read_table, replace_table
 
 #: Products that one row holds when an order's products are paired.
@@ -142,6 +143,47 @@ def active_customers(daily: DataFrame, lengths: Sequence[int] = (7, 30, 365)) ->
 
 # --------------------------------------------------------------------------- jobs
 
+def sales_concentration(f: DataFrame) -> DataFrame:
+    """Sales of the best 1 to 100 percent of customers and of products, and their share of all sales.
+
+    A customer or product counts if it has a sales amount. ``members`` is the
+    percentage of their number, rounded up.
+
+    Members with equal totals become one row before the totals are ranked, so
+    that however many spent the same, no task sorts them.
+    """
+    def totals(kind: str) -> DataFrame:
+        key = f"{kind}_key"
+        each = f.where(f"{key} IS NOT NULL AND sales_amount IS NOT NULL").groupBy(key).agg(F.sum("sales_amount").alias("_total"))
+        return each.groupBy(F.lit(kind).alias("kind"), (-F.col("_total")).alias("_debt")).agg(F.count(F.lit(1)).alias("n"))
+
+    levels = totals("customer").union(totals("product")).withColumn("sales", -F.col("_debt") * F.col("n"))
+    ranked = add_running_sums(levels, ["n", "sales"], "kind", "_debt")
+    # The percentages whose last member has this total.
+    first = F.expr("100 * before_n DIV all_n + 1")
+    last = F.expr("100 * (before_n + n) DIV all_n")
+    cut = ranked.where(first <= last).withColumn("top_percent", F.explode(F.sequence(first, last)))
+    members = F.expr("(top_percent * all_n + 99) DIV 100")
+    sales = F.col("before_sales") - (members - F.col("before_n")) * F.col("_debt")
+    return cut.select("kind", F.col("top_percent").cast("int"), members.alias("members"), sales.alias("sales"),
+                      (sales.cast("double") / F.nullif("all_sales", F.lit(0))).alias("share"))
+
+
+SALES_CONCENTRATION_SQL = """
+WITH t AS (SELECT 'customer' AS kind, customer_key AS k, sum(sales_amount) AS total FROM fact_sales
+           WHERE customer_key IS NOT NULL AND sales_amount IS NOT NULL GROUP BY 2
+           UNION ALL
+           SELECT 'product', product_key, sum(sales_amount) FROM fact_sales
+           WHERE product_key IS NOT NULL AND sales_amount IS NOT NULL GROUP BY 2),
+r AS (SELECT kind, row_number() OVER best AS members, sum(total) OVER best AS sales,
+             count(*) OVER (PARTITION BY kind) AS n, sum(total) OVER (PARTITION BY kind) AS whole
+      FROM t WINDOW best AS (PARTITION BY kind ORDER BY total DESC, k ROWS UNBOUNDED PRECEDING))
+SELECT kind, CAST(p AS INTEGER) AS top_percent, members, CAST(sales AS BIGINT) AS sales,
+       CAST(sales AS DOUBLE) / CAST(nullif(whole, 0) AS DOUBLE) AS share
+FROM r, range(1, 101) AS x(p) WHERE members = (p * n + 99) // 100
+"""
+
+
 def products_bought_together_job(spark: SparkSession, root: str) -> DataFrame:
     return products_bought_together(read_table(spark, root, "fact_sales"))
 
@@ -154,3 +196,7 @@ def active_customers_job(spark: SparkSession, root: str) -> DataFrame:
     """Store the daily summaries in the table ``sales.daily_customers`` and count week, month and year from it."""
     daily = daily_customers(read_table(spark, root, "fact_sales"))
     return active_customers(replace_table(daily, "sales", "daily_customers"))
+
+
+def sales_concentration_job(spark: SparkSession, root: str) -> DataFrame:
+    return sales_concentration(read_table(spark, root, "fact_sales"))

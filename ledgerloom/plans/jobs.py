@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import skill_set
 from ledgerloom.operators.analytics import top_k_per_group
+from ledgerloom.operators.joins import spread_join
 from ledgerloom.sources import read_table
 
+#: What narrows a salary estimate down step by step, and as how many postings the wider estimate counts.
+ESTIMATE_STEPS = (("role", 2), ("job_country", 50), ("job_title", 50), ("company_name", 50))
 #: Skill set checked against each role's demand in the role-match question.
 DEFAULT_SKILLS = ("sql", "python", "excel")
 
@@ -226,6 +229,32 @@ def salary_percentiles_by_role(j: DataFrame, accuracy: int = 10000) -> DataFrame
                                               for i, name in enumerate(["p25", "p50", "p75"])])
 
 
+def salary_estimates(j: DataFrame, steps: Sequence[tuple[str, int]] = ESTIMATE_STEPS) -> DataFrame:
+    """An expected salary for every posting, from the salaries of the others.
+
+    The mean of all postings is narrowed down to those of the same role, then of the
+    same country as well, and so on. At each step the wider estimate counts as if it
+    were a number of further postings, so a mean of few salaries changes little. A posting's own
+    salary is taken out of every sum and never influences its estimate.
+    """
+    own, one = F.coalesce("annual_salary", F.lit(0)), F.col("annual_salary").isNotNull().cast("int")
+    names = [name for name, _ in steps]
+    sums = [F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n")]
+    finest = j.where("annual_salary IS NOT NULL").groupBy(*names).agg(
+        F.sum("annual_salary").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    total, n = finest.agg(*sums).first()
+    rows = j.select("job_id", "annual_salary", *names, (
+        (F.lit(total or 0) - own) / F.nullif(F.lit(n or 0) - one, F.lit(0))).alias("expected_salary"))
+    for i, (_, weight) in enumerate(steps, 1):
+        # A struct also matches where a part of it is NULL.
+        key = F.struct(*names[:i]).alias("_key")
+        known = finest.groupBy(key).agg(*sums)
+        others, count = F.coalesce("_sum", F.lit(0)) - own, F.coalesce("_n", F.lit(0)) - one
+        rows = spread_join(rows.withColumn("_key", key), known, "_key").withColumn(
+            "expected_salary", (others + weight * F.col("expected_salary")) / (count + weight)).drop("_key", "_sum", "_n")
+    return rows.select("job_id", "expected_salary")
+
+
 # --------------------------------------------------------------------------- jobs
 
 def _postings(spark: SparkSession, root: str) -> DataFrame:
@@ -266,3 +295,7 @@ def role_trends_job(spark: SparkSession, root: str) -> DataFrame:
 
 def role_switches_job(spark: SparkSession, root: str) -> DataFrame:
     return role_switches(_postings(spark, root))
+
+
+def salary_estimates_job(spark: SparkSession, root: str) -> DataFrame:
+    return salary_estimates(_postings(spark, root))

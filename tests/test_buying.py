@@ -11,6 +11,7 @@ from tests.sqlcheck import assert_same, duck
 CASES = [
     (buying.products_bought_together_job, buying.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (buying.customer_retention_job, buying.CUSTOMER_RETENTION_SQL),
+    (buying.sales_concentration_job, buying.SALES_CONCENTRATION_SQL),
 ]
 
 
@@ -66,3 +67,21 @@ def test_active_customers_over_gaps(spark):
                    (20, 1): 0, (20, 3): 0, (20, 20): 2, (21, 1): 1, (21, 3): 1, (21, 20): 2}
     assert buying.customers_between(daily, d("2024-01-02"), d("2024-01-21")).first()[0] == 2
     assert buying.customers_between(daily, d("2020-01-02"), d("2020-01-21")).first()[0] == 0
+
+
+def test_share_of_the_best(spark):
+    spent = [(1, 60), (1, 10), (2, 20), (3, 20), (4, -10), (5, None), (None, 500)]
+    rows = [{"customer_key": c, "product_key": 9 if c == 1 else None, "sales_amount": amount} for c, amount in spent]
+    got = {(r.kind, r.top_percent): tuple(r)[2:] for r in buying.sales_concentration(frame(spark, "fact_sales", rows)).collect()}
+    assert len(got) == 200
+    # The customers' totals are 70, 20, 20 and -10.
+    for percent, want in {1: (1, 70, 0.7), 25: (1, 70, 0.7), 26: (2, 90, 0.9), 75: (3, 110, 1.1), 76: (4, 100, 1.0), 100: (4, 100, 1.0)}.items():
+        assert got["customer", percent] == want
+    assert {got["product", percent] for percent in range(1, 101)} == {(1, 70, 1.0)}
+    assert buying.sales_concentration(frame(spark, "fact_sales", [])).collect() == []
+
+
+def test_share_of_the_best_without_sales(spark):
+    rows = [{"customer_key": 1, "sales_amount": 5}, {"customer_key": 2, "sales_amount": -5}]
+    got = buying.sales_concentration(frame(spark, "fact_sales", rows)).collect()
+    assert len(got) == 100 and all(r.share is None for r in got)

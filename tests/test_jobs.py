@@ -63,3 +63,41 @@ def test_salaries_and_skills_by_role(spark):
     assert {tuple(r) for r in jobs.salary_by_skill(df).collect()} == {("x", 2, 20.0), ("y", 2, 25.0)}
     assert {tuple(r) for r in jobs.salary_by_skill(df, by_role=True).collect()} == {("a", "x", 2, 20.0), ("a", "y", 1, 10.0), ("b", "y", 1, 40.0)}
     assert [tuple(r) for r in jobs.best_role_match(df, ["Y"]).collect()] == [("b", 1.0, 40.0), ("a", 1 / 3, 20.0), ("c", None, None)]
+
+
+def estimates(df):
+    return {r.job_id: r.expected_salary for r in jobs.salary_estimates(df).collect()}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_estimates_are_as_close_as_the_mean_of_the_role(spark, request, which):
+    root = request.getfixturevalue(which)
+    con = duck(root)
+    con.register("estimates", jobs.salary_estimates_job(spark, root).toArrow())
+    ours, plain, missing, same = con.execute("""
+        WITH s AS (SELECT *, sum(annual_salary) OVER r - annual_salary AS others, count(*) OVER r - 1 AS n,
+                          (sum(annual_salary) OVER () - annual_salary) / (count(*) OVER () - 1) AS every
+                   FROM job_postings WHERE annual_salary IS NOT NULL WINDOW r AS (PARTITION BY role))
+        SELECT sum((expected_salary - annual_salary) ** 2),
+               sum((CASE WHEN n > 0 THEN others / n ELSE every END - annual_salary) ** 2),
+               (SELECT count(*) FROM estimates WHERE expected_salary IS NULL),
+               (SELECT count(*) FROM estimates) = (SELECT count(*) FROM job_postings)
+        FROM s JOIN estimates USING (job_id)""").fetchone()
+    assert ours <= 1.05 * plain and missing == 0 and same
+
+
+def test_estimates_worked_out(spark):
+    rows = [("a", None, 100, None), ("a", None, 200, None), ("b", None, 600, None), ("b", None, None, None)]
+    df = postings(spark, rows)
+    by_role = {r.job_id: r.expected_salary for r in jobs.salary_estimates(df, [("role", 2)]).collect()}
+    # The first: 400 for all others, which counts twice, and 200 for the other one in its role.
+    assert by_role == {0: (200 + 2 * 400) / 3, 1: (100 + 2 * 350) / 3, 2: 150.0, 3: (600 + 2 * 300) / 3}
+
+
+def test_own_salary_does_not_matter(spark):
+    rows = [("a", None, 100, None), ("a", None, 250, None), ("b", None, 70, None)]
+    for pay in (None, 1, 10**9):
+        changed = [("a", None, pay, None), *rows[1:]]
+        assert estimates(postings(spark, changed))[0] == estimates(postings(spark, rows))[0]
+    assert estimates(postings(spark, [("a", None, 5, None), ("b", None, None, None)])) == {0: None, 1: 5.0}
+    assert estimates(postings(spark, [])) == {}
