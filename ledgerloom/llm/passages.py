@@ -3,10 +3,11 @@
 Only suffixes at content-selected positions are retained: of every stretch of
 neighbouring positions the one whose next words hash lowest. Equal passages select
 equal positions, so every long enough passage retains a suffix wherever it occurs.
-Sorting the suffixes by their first words brings equal ones together, which an
-aggregate does without gathering a frequent passage in one task. Each match is
-then extended to the left and right, word by word, over all passages of the least
-length that contain it, and the extended matches decide.
+The suffixes are sorted by (a hash of) their first words and each is compared with its
+neighbours. The order goes on by text, so a passage of a third of all documents lies in many
+sorted ranges; neighbours across the border of two ranges are compared as well. Matches
+are then extended to the left and right: all passages of the least length that contain a
+matched start are compared, and those decide.
 """
 
 from __future__ import annotations
@@ -57,6 +58,45 @@ def _suffixes(stretch: int, size: int):
     return run
 
 
+def _shared_with_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Suffixes of a sorted range that a neighbour of another text equals, and those at its two ends."""
+    def chosen(suffix: np.ndarray, key: np.ndarray, matched: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        some = matched | end
+        return pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (suffix, key, matched, end)], ["suffix", "key", "matched", "end"])
+
+    held = None  # the last suffix so far, whose next neighbour is not known yet
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        suffix, key = batch["suffix"].to_numpy(), batch["key"].to_numpy()
+        known = np.zeros(len(suffix), bool)
+        end = known.copy()
+        if held is None:
+            end[0] = True
+        else:
+            suffix, key, known, end = (np.append(x, y) for x, y in zip(held, (suffix, key, known, end)))
+        # A suffix that repeats within its text stands once.
+        new = np.append(True, (suffix[1:] != suffix[:-1]) | (key[1:] != key[:-1]))
+        suffix, key, known, end = suffix[new], key[new], known[new], end[new]
+        equal = suffix[1:] == suffix[:-1]
+        known[1:] |= equal
+        known[:-1] |= equal
+        yield chosen(suffix[:-1], key[:-1], known[:-1], end[:-1])
+        held = suffix[-1:], key[-1:], known[-1:], end[-1:]
+    if held is not None:
+        yield chosen(*held[:3], np.ones(1, bool))
+
+
+def _matched(suffixes: DataFrame) -> DataFrame:
+    """Each ``suffix`` and ``key`` where another text has an equal suffix."""
+    order = ["suffix", "key"]
+    compared = stage(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        _shared_with_neighbours, "suffix long, key long, matched boolean, end boolean"), "matched_suffixes")
+    # Equal suffixes in different ranges are ends of them, which are two rows a range at most.
+    across = compared.where("end").groupBy("suffix").agg(F.collect_set("key").alias("keys")).where(F.size("keys") > 1)
+    return compared.where("matched").select(*order).unionByName(across.select("suffix", F.explode("keys").alias("key")))
+
+
 def _extended(stretch: int, size: int, least: int):
     """Hashes of all passages of ``least`` words that contain a matched suffix start."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,8 +155,7 @@ def repeated_passages(df: DataFrame, least: int = 51, key: str = "doc_id",
 
     suffixes = stage(texts.select("text", F.xxhash64("print").alias("key")).mapInArrow(
         _suffixes(stretch, size), "suffix long, key long"), "suffixes")
-    matched = join_counted(suffixes, _several(suffixes, "suffix").select("suffix", "n"), "suffix", suffixes.count())
-    by_text = matched.groupBy("key").agg(F.collect_set("suffix").alias("matched"))
+    by_text = _matched(suffixes).groupBy("key").agg(F.collect_set("suffix").alias("matched"))
     searched = groups.select(F.xxhash64("print").alias("key"), "first").join(by_text, "key").select(
         F.col("first").alias("key"), "matched")
     passages = stage(texts.select("key", "text").join(searched, "key").mapInArrow(
