@@ -3,10 +3,11 @@
 Documents become token pieces of at most one sequence each. The pieces are dealt
 at random over partitions, and each partition packs its own by best-fit
 decreasing. A lower bound from dual-feasible functions tells how many sequences
-a partition needs at least. Partitions whose count lies above their bound hold
-room that others could use: their emptiest sequences are opened, their pieces
-exchanged between partitions, and packed again, until one partition is left or
-the total meets the bound for all pieces.
+a number of pieces needs at least. Once all sequences together are as many as the bound for
+all pieces, no packing is better and the work ends. The bound is a sum over pieces, so every
+partition has a share in it. Partitions with more sequences than their share hold room that
+others could use: their emptiest sequences are opened, their pieces exchanged between
+partitions, and packed again, until one partition is left.
 """
 
 from __future__ import annotations
@@ -57,20 +58,26 @@ def token_pieces(df: DataFrame, tokenizer: str, capacity: int, end_id: int,
     return cut_up.select(F.col("key").cast(kind).alias(key), "piece", "start", "length", "ids_crc32")
 
 
-def least_sequences(lengths: np.ndarray, capacity: int) -> tuple[int, float]:
-    """Lower bound on the sequences that ``lengths`` need, whole and as a fraction.
+def least_sequences(count: np.ndarray, capacity: int) -> tuple[int, int]:
+    """Lower bound on the sequences that pieces need, and the t that gives it.
+
+    ``count`` holds the number of pieces of each length from 0 to ``capacity``.
 
     For every t up to half the capacity, the function that counts a piece longer
     than capacity - t as a full sequence, one shorter than t as nothing and any
     other by its length is dual feasible: its sum bounds the count from below.
     """
-    count = np.bincount(lengths, minlength=capacity + 1)
     tokens = np.concatenate([[0], np.cumsum(count * np.arange(capacity + 1))])
     pieces = np.concatenate([[0], np.cumsum(count)])
     t = np.arange(capacity // 2 + 1)
     sums = (pieces[-1] - pieces[capacity - t + 1]) * capacity + tokens[capacity - t + 1] - tokens[t]
-    best = int(sums.max())
-    return -(-best // capacity), best / capacity
+    best = int(sums.argmax())
+    return -(-int(sums[best]) // capacity), best
+
+
+def bound_share(lengths: np.ndarray, capacity: int, t: int) -> float:
+    """What some pieces add to the bound of :func:`least_sequences` for ``t``."""
+    return np.where(lengths > capacity - t, capacity, np.where(lengths < t, 0, lengths)).sum() / capacity
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,14 +103,13 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset, np.array(free, "i8")
 
 
-def _packer(names: list[str], capacity: int, turn: int, last: bool):
+def _packer(names: list[str], capacity: int, t: int, turn: int, last: bool):
     """The function that packs one partition and opens its emptiest sequences."""
     def fill(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         lengths = group["length"].to_numpy()
         sequence, offset, free = best_fit_decreasing(lengths, capacity)
-        _, bound = least_sequences(lengths, capacity)
         opened = np.zeros(len(free), bool)
-        if not last and len(free) > bound:
+        if not last and len(free) > bound_share(lengths, capacity, t):
             opened[np.argsort(-free, kind="stable")[:OPENED]] = True
             opened &= free > 0
         return group[names].assign(
@@ -120,20 +126,29 @@ def pack(pieces: DataFrame, capacity: int, per_partition: int = PER_PARTITION) -
     """
     use_checkpoints(pieces.sparkSession)
     names = pieces.columns
-    n = pieces.count()
+    # Rows are dealt by position, so that repeated ones spread; stored rows keep theirs.
+    pieces = pieces.checkpoint()
+    count = np.zeros(capacity + 1, "i8")
+    for length, n in pieces.groupBy("length").count().collect():
+        count[length] = n
+    n, (bound, t) = int(count.sum()), least_sequences(count, capacity)
     parts = max(1, -(-n // per_partition), min(n // 200, int(pieces.sparkSession.conf.get(
         "spark.sql.shuffle.partitions"))))
     schema = pieces.select(*names, F.lit(0).cast("long").alias("sequence_id"),
                            F.lit(0).cast("long").alias("offset"),
                            F.lit(True).alias("_open")).schema
-    deal = F.pmod(F.xxhash64(*names), F.lit(parts))
+    deal = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts))
     todo, packed, turn = pieces.withColumn("_part", deal), None, 0
+    used = 0
     while True:
         last = parts == 1
-
         done = todo.groupBy("_part").applyInPandas(
-            _packer(names, capacity, turn, last), schema).checkpoint()
-        closed = done.where(~F.col("_open")).drop("_open")
+            _packer(names, capacity, t, turn, last), schema).checkpoint()
+        # Every sequence has one piece at its start.
+        begun = dict(done.where("offset = 0").groupBy("_open").count().collect())
+        used += begun.get(False, 0)
+        last |= used + begun.get(True, 0) <= bound
+        closed = (done if last else done.where(~F.col("_open"))).drop("_open")
         packed = closed if packed is None else packed.unionByName(closed)
         if last:
             return packed
@@ -147,7 +162,7 @@ def pack_documents(df: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
                    key: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenize every document and pack the pieces; see :func:`token_pieces` and :func:`pack`."""
     use_checkpoints(df.sparkSession)
-    return pack(token_pieces(df, tokenizer, capacity, end_id, key, text).checkpoint(), capacity)
+    return pack(token_pieces(df, tokenizer, capacity, end_id, key, text), capacity)
 
 
 def pack_documents_job(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
