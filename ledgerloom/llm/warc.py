@@ -2,13 +2,14 @@
 
 Each task writes one archive, a gzip member per record. The reader streams an
 archive: it inflates member after member in small steps, frames each record by
-its content length, and checks the digests of block and payload as the bytes
-pass. Pages with equal large payloads are stored once; the others become revisit
+its content length, and checks the SHA-1 digests of block and payload, if it has them, as the
+bytes pass. Records of any type are read, also from archives of other writers. Pages with equal large payloads are stored once; the others become revisit
 records that keep the HTTP header and refer to the stored one.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import uuid
@@ -35,11 +36,14 @@ class ArchiveError(ValueError):
 
 
 class Record(NamedTuple):
-    """A record's headers by lower-case name, and its payload's size, digest and bytes."""
+    """A record's headers by lower-case name, and its payload's size, digest and bytes.
+
+    Of a revisit, size and digest are what its headers say, None if they do not.
+    """
 
     headers: dict[str, str]
-    payload_bytes: int
-    payload_digest: str
+    payload_bytes: int | None
+    payload_digest: str | None
     payload: bytes | None
 
 
@@ -108,16 +112,31 @@ def _fields(lines: list[str]) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:])}
 
 
+def _sha1(headers: dict[str, str], name: str) -> str | None:
+    """A SHA-1 digest from the headers in hex; many archives write it in base 32."""
+    kind, _, digest = headers.get(name, "").partition(":")
+    if kind.lower() not in ("sha1", "sha-1"):
+        return None
+    return base64.b32decode(digest.upper()).hex() if len(digest) == 32 else digest.lower()
+
+
 def read_records(stream: BinaryIO, payloads: bool = True) -> Iterator[Record]:
-    """Read an archive from start to end, verifying every record."""
+    """Read an archive from start to end, verifying every record.
+
+    The payload of an HTTP message is what follows its header, and that of any other
+    record is its whole block.
+    """
     for pieces in _members(stream):
         lines, rest = _head(pieces, b"")
         if not lines[0].startswith("WARC/"):
             raise ArchiveError(f"not a record: {lines[0][:40]!r}")
         headers = _fields(lines)
-        left = int(headers["content-length"])
+        try:
+            left = int(headers["content-length"])
+        except (KeyError, ValueError):
+            raise ArchiveError("a record without a content length") from None
         block, content, kept, size, http = hashlib.sha1(), hashlib.sha1(), [], 0, b""
-        in_payload, stated = False, None
+        in_payload, stated = not headers.get("content-type", "").startswith("application/http"), None
         while left:
             if not rest and (rest := next(pieces, None)) is None:
                 raise ArchiveError("a record is shorter than its content length")
@@ -129,7 +148,8 @@ def read_records(stream: BinaryIO, payloads: bool = True) -> Iterator[Record]:
                 if b"\r\n\r\n" not in http:
                     continue
                 head, _, part = http.partition(b"\r\n\r\n")
-                stated = int(_fields(head.decode("latin-1").split("\r\n")).get("content-length", -1))
+                length = _fields(head.decode("latin-1").split("\r\n")).get("content-length", "")
+                stated = int(length) if length.isdecimal() else None
                 in_payload = True
             content.update(part)
             size += len(part)
@@ -137,15 +157,16 @@ def read_records(stream: BinaryIO, payloads: bool = True) -> Iterator[Record]:
                 kept.append(part)
         if rest + b"".join(pieces) != b"\r\n\r\n":
             raise ArchiveError("a record is longer than its content length")
-        digest = headers["warc-payload-digest"].removeprefix("sha1:")
-        if headers["warc-block-digest"] != f"sha1:{block.hexdigest()}":
-            raise ArchiveError(f"wrong block digest in {headers['warc-record-id']}")
-        if headers["warc-type"] == "revisit":
+        name = headers.get("warc-record-id")
+        if _sha1(headers, "warc-block-digest") not in (None, block.hexdigest()):
+            raise ArchiveError(f"wrong block digest in {name}")
+        digest = _sha1(headers, "warc-payload-digest")
+        if headers.get("warc-type") == "revisit":
             yield Record(headers, stated, digest, None)
             continue
-        if digest != content.hexdigest() or size != stated:
-            raise ArchiveError(f"wrong payload digest in {headers['warc-record-id']}")
-        yield Record(headers, size, digest, b"".join(kept) if payloads else None)
+        if digest not in (None, content.hexdigest()):
+            raise ArchiveError(f"wrong payload digest in {name}")
+        yield Record(headers, size, content.hexdigest(), b"".join(kept) if payloads else None)
 
 
 def with_originals(pages: DataFrame, key: str, payload: str, least: int) -> DataFrame:
@@ -200,7 +221,7 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
             with store.open_input_stream(path, compression=None) as stream:
                 for r in read_records(stream, payloads):
                     ident = lambda name: (r.headers.get(name) or "<>")[1:-1].removeprefix(_ID) or None
-                    rows.append((ident("warc-record-id"), r.headers["warc-type"], ident("warc-refers-to"),
+                    rows.append((ident("warc-record-id"), r.headers.get("warc-type"), ident("warc-refers-to"),
                                  r.headers.get("warc-target-uri"), r.payload_bytes, r.payload_digest, r.payload))
                     held += len(r.payload or b"") + 200
                     if held > 1 << 24:

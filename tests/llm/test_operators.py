@@ -1,6 +1,9 @@
 """Operators for training text against brute force on small rows made up for the tests."""
 
+import base64
 import collections
+import gzip
+import hashlib
 import io
 import os
 import random
@@ -66,10 +69,34 @@ def test_packing_is_whole_gapless_and_meets_its_bound(docs):
             end += length
         assert end <= 128
     assert {r.doc_id for r in rows} == {r.doc_id for r in docs.collect()}
-    bound, _ = packing.least_sequences(np.array([r.length for r in rows]), 128)
+    bound, _ = packing.least_sequences(np.bincount([r.length for r in rows], minlength=129), 128)
     assert bound <= len(placed) <= bound + 1
 
 
+def test_packing_over_several_partitions(spark):
+    # Half of the pieces are copies of one row; pairs of 60 and 40 fill sequences to the last token.
+    rows = [(0, 60)] * 2000 + [(i, 40) for i in range(2000)]
+    pieces = spark.createDataFrame(rows, "doc_id long, length long")
+    placed = packing.pack(pieces, 100, per_partition=500).collect()
+    assert sorted((r.doc_id, r.length) for r in placed) == sorted(rows)
+    ends = collections.defaultdict(list)
+    for r in placed:
+        ends[r.sequence_id].append((r.offset, r.offset + r.length))
+    assert all(a[1] == b[0] for each in map(sorted, ends.values()) for a, b in zip(each, each[1:]))
+    assert max(end for each in ends.values() for _, end in each) <= 100
+    assert 2000 <= len(ends) <= 2010
+
+
+def test_shares_add_up_to_the_bound():
+    rng = np.random.default_rng(3)
+    for top in (30, 60, 101):
+        lengths = rng.integers(1, top, 500)
+        bound, t = packing.least_sequences(np.bincount(lengths, minlength=101), 100)
+        shares = [packing.bound_share(part, 100, t) for part in np.array_split(lengths, 7)]
+        assert bound - 1 < round(sum(shares), 6) <= bound
+        assert bound <= len(packing.best_fit_decreasing(lengths, 100)[2])
+
+
 def test_quality_measures(docs, texts):
     def measure(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -106,6 +133,25 @@ def test_repeated_passages(docs, texts):
     assert {(r.doc_id, p) for r in found for p in range(r.first_word, r.first_word + r.n_words)} == covered
 
 
+def test_a_passage_that_fills_many_sorted_ranges(spark):
+    shared = " ".join(f"s{i}" for i in range(60))
+    rows = [(i, f"{shared} only {i}") for i in range(400)] + [(1000 + i, " ".join(f"u{i}.{k}" for k in range(60))) for i in range(100)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(16)).collect()
+    # "only" follows the passage everywhere.
+    assert {(r.doc_id, r.first_word, r.n_words) for r in found} == {(i, 0, 61) for i in range(400)}
+
+
+def test_neighbours_in_sorted_ranges():
+    import pyarrow as pa
+
+    pairs = [(1, 1), (1, 1), (2, 5), (3, 1), (3, 2), (4, 4), (4, 4), (4, 6), (9, 1)]
+    for size in (1, 2, 4, 9):
+        batches = [pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*pairs[i:i + size])], ["suffix", "key"])
+                   for i in range(0, len(pairs), size)]
+        got = [tuple(r.values()) for b in passages._shared_with_neighbours(iter(batches)) for r in b.to_pylist()]
+        assert got == [(1, 1, False, True), (3, 1, True, False), (3, 2, True, False), (4, 4, True, False), (4, 6, True, False), (9, 1, False, True)]
+
+
 def test_leaks_with_other_parameters(spark):
     # Made-up questions and documents.
     question = "Then Tom buys 12 kg of apples at the market and Tom sells 5 apples to a friend later on."
@@ -194,6 +240,27 @@ def test_archives_round_trip(spark, tmp_path):
     assert found["2"].payload.decode() == page and found["4"].payload == b"short" and found["5"].payload == b""
 
 
+def test_archives_of_other_writers():
+    def member(kind, block, *lines):
+        # Made-up records in the form that public crawls have.
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"Content-Length: {len(block)}", *lines]
+        return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    base32 = lambda data: "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
+    http = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\npage"
+    whole = member("warcinfo", b"software: x", "Content-Type: application/warc-fields") + member(
+        "response", http, "Content-Type: application/http; msgtype=response", f"WARC-Payload-Digest: {base32(b'page')}",
+        f"WARC-Block-Digest: {base32(http)}") + member("metadata", b"") + member(
+        "revisit", b"", f"WARC-Payload-Digest: {base32(b'page')}")
+    found = list(warc.read_records(io.BytesIO(whole)))
+    assert [r.headers["warc-type"] for r in found] == ["warcinfo", "response", "metadata", "revisit"]
+    assert [r.payload for r in found] == [b"software: x", b"page", b"", None]
+    assert found[1].payload_digest == found[3].payload_digest == hashlib.sha1(b"page").hexdigest()
+    wrong = member("resource", b"x", f"WARC-Block-Digest: {base32(b'y')}")
+    with pytest.raises(warc.ArchiveError):
+        list(warc.read_records(io.BytesIO(wrong)))
+
+
 def test_damaged_archives_are_refused():
     whole = warc.record_bytes("1", "u", b"text", "372ea08cab33e71c02c651dbc83a474d32c676ea", None, "2020-01-01T00:00:00Z")
     assert next(warc.read_records(io.BytesIO(whole))).payload == b"text"
