@@ -18,11 +18,13 @@ def checked_sales(f: DataFrame, customers: DataFrame, products: DataFrame) -> Da
     whose key is NULL or missing from its dimension. Reports silently drop such lines. A key
     that a dimension holds several times does not repeat a line.
     """
+    known = lambda dimension, key: dimension.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_known", F.lit(True))
     lines = f.groupBy(*f.columns).agg(F.count(F.lit(1)).alias("copies"))
     lines = lines.withColumn("no_date", F.col("order_date").isNull())
-    for dimension, key, flag in ((customers, "customer_key", FLAGS[1]), (products, "product_key", FLAGS[2])):
-        known = dimension.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_known", F.lit(True))
-        lines = spread_join(lines, known, key).withColumn(flag, F.col("_known").isNull()).drop("_known")
+    lines = lines.join(known(products, "product_key"), "product_key", "left").withColumn(FLAGS[2], F.col("_known").isNull()).drop("_known")
+    # Spark judges the customers by their compressed file and would broadcast more keys than the driver can hold.
+    lines = spread_join(lines, known(customers, "customer_key").hint("merge"), "customer_key").withColumn(
+        FLAGS[1], F.col("_known").isNull())
     return lines.select(*f.columns, "copies", *FLAGS)
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import sales_quality
+from ledgerloom.sources import read_table
 from tests.frames import d, frame
 from tests.sqlcheck import assert_same, duck, rows_of_spark
 
@@ -29,3 +30,10 @@ def test_flags_and_copies(spark):
     got = sales_quality.load_clean_sales(*tables, namespace="made_up").select("copies", *sales_quality.FLAGS)
     assert rows_of_spark(got) == [(1, False, False, True), (1, False, True, False), (1, True, True, False), (2, False, False, False)]
     assert spark.table("made_up.clean_lines").count() == 1 and spark.table("made_up.quarantined_lines").count() == 3
+
+
+def test_customers_are_not_sent_through_the_driver(spark, sf001, capsys):
+    tables = [read_table(spark, sf001, t) for t in ("fact_sales", "dim_customers", "dim_products")]
+    sales_quality.checked_sales(*tables).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 1 and plan.count("BroadcastHashJoin") == 1
