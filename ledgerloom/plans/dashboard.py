@@ -14,6 +14,8 @@ from ledgerloom.sources import read_table, replace_table
 
 #: The columns that panels break the figures down by.
 _ITEMS = {"category": "product_category", "size": "size", "product": "product_name", "store": "store_location"}
+#: Lines that one task breaks down at most, on average; each of them gives a row per panel.
+_TASK_LINES = 100_000
 
 
 def dashboard(p: DataFrame) -> DataFrame:
@@ -24,12 +26,15 @@ def dashboard(p: DataFrame) -> DataFrame:
     and ``store``. ``footfall`` counts distinct transactions, ``quantity`` and ``sales`` add up to
     those of ``total`` in every panel. Lines sent twice count once.
 
-    The lines are read once. A transaction is reduced to one row per panel, item and day,
-    which is marked if it is the transaction's first in its month or at all. Sums of these marks
-    are the distinct visits of every period, so months and all time are added up from the days.
+    The lines are shuffled once, by transaction, to as many tasks as keep the share of each
+    small, since nearly every row of a panel is a group of its own. A transaction is reduced to
+    one row per panel, item and day, which is marked if it is the transaction's first in its
+    month or at all. Sums of these marks are the distinct visits of every period, so months and
+    all time are added up from the days.
     """
+    tasks = p.count() // _TASK_LINES + 1
     lines = p.select("line_id", "transaction_id", "sold_at", "quantity", (line_sales() * 100).cast("long").alias("_cents"),
-                     *_ITEMS.values()).distinct()
+                     *_ITEMS.values()).repartition(tasks, "transaction_id").distinct()
     item = lambda panel, value: F.struct(F.lit(panel).alias("panel"), value.cast("string").alias("item"))
     panels = F.array(item("total", F.lit(None)), item("hour", F.hour("sold_at")), item("weekday", F.dayofweek("sold_at")),
                      *[item(panel, F.col(column)) for panel, column in _ITEMS.items()])

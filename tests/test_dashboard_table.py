@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import dashboard
+from ledgerloom.sources import read_table
 from tests.frames import frame
 from tests.sqlcheck import assert_same, duck
 
@@ -34,3 +35,14 @@ def test_visits_that_last_past_midnight(spark):
     assert got["2023-02", "total", None] == (2, 2, "2.50") == got["2023-02-01", "weekday", "4"]
     assert got["all", "size", "L"] == (1, 3, "3.75") and got["all", "size", None] == (1, 1, "1.25")
     assert len([k for k in got if k[0] == "all"]) == 1 + 3 + 2 + 1 + 2 + 1 + 1
+
+
+def test_tasks_grow_in_number_with_the_lines(spark, sf001, monkeypatch, capsys):
+    lines = read_table(spark, sf001, "pos_sales")
+    monkeypatch.setattr(dashboard, "_TASK_LINES", lines.count() // 20)
+    panels = dashboard.dashboard(lines)
+    panels.explain()
+    plan = capsys.readouterr().out
+    # The lines are shuffled once; the other two shuffles see sums per item and day, or period.
+    assert plan.count("Exchange") == 3 and "hashpartitioning(transaction_id" in plan and ", 21), REPARTITION_BY_NUM" in plan
+    assert_same(panels, duck(sf001), dashboard.POS_DASHBOARD_SQL)
