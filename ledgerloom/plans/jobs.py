@@ -255,6 +255,21 @@ def salary_estimates(j: DataFrame, steps: Sequence[tuple[str, int]] = ESTIMATE_S
     return rows.select("job_id", "expected_salary")
 
 
+def _estimates_sql() -> str:
+    """Each step is one more subquery around the estimate of the step before."""
+    own, names = "coalesce(annual_salary, 0)", ", ".join(name for name, _ in ESTIMATE_STEPS)
+    sql = f"""SELECT job_id, annual_salary, {names}, CAST(coalesce(sum(annual_salary) OVER (), 0) - {own} AS DOUBLE)
+       / nullif(count(annual_salary) OVER () - (annual_salary IS NOT NULL)::INT, 0) AS expected_salary FROM job_postings"""
+    for i, (_, weight) in enumerate(ESTIMATE_STEPS, 1):
+        same = "OVER (PARTITION BY " + ", ".join(name for name, _ in ESTIMATE_STEPS[:i]) + ")"
+        sql = f"""SELECT * REPLACE ((CAST(coalesce(sum(annual_salary) {same}, 0) - {own} AS DOUBLE) + {weight} * expected_salary)
+       / (count(annual_salary) {same} - (annual_salary IS NOT NULL)::INT + {weight}) AS expected_salary) FROM ({sql})"""
+    return f"SELECT job_id, expected_salary FROM ({sql})"
+
+
+SALARY_ESTIMATES_SQL = _estimates_sql()
+
+
 # --------------------------------------------------------------------------- jobs
 
 def _postings(spark: SparkSession, root: str) -> DataFrame:
