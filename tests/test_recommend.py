@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import collections
 import math
+import random
+
+from pyspark.sql import functions as F
 
 from ledgerloom.operators.keys import number_within_groups
 from ledgerloom.plans import recommend
@@ -77,3 +80,14 @@ def test_recommendations_match_a_comparison_of_all_pairs(spark, sf001):
             likeness.update({b: weight[f] for b in carriers[f] if b != a})
         gap = lambda b: math.inf if None in (years[a], years[b]) else abs(years[a] - years[b])
         assert found.get(a, []) == sorted(likeness, key=lambda b: (-likeness[b], gap(b), b))[:10], a
+
+
+def test_pairs_grow_with_the_titles_not_with_their_square(spark):
+    # Six of 300 actors in every title: 6,000 titles form 700 pairs each by their actors alone.
+    n, k, draw = 6000, 3, random.Random(5)
+    rows = [(f"s{i}", ", ".join(f"Actor {x}" for x in draw.sample(range(300), 6)), f"Genre {i % 7}, Genre {i % 5}",
+             None if i % 9 == 0 else 1990 + i % 31) for i in range(n)]
+    titles = spark.createDataFrame(rows, "show_id string, casts string, listed_in string, release_year int").withColumns(
+        {"director": F.lit(None).cast("string"), "country": F.lit("Peru")})
+    # At most k + 1 for each actor and for each combination of two genres and a country.
+    assert recommend.candidates(titles, k).count() <= n * (k + 1) * (6 + 7)
